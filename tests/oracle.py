@@ -19,10 +19,8 @@ def duckdb_rows(sql: str, folder: str) -> list[tuple]:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
@@ -33,7 +31,7 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((v is None, str(v)) for v in row)
+    return tuple((v is None, f"{v:.4g}" if isinstance(v, float) else str(v)) for v in row)
 
 
 def _close(a, b, rel):
