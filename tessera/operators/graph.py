@@ -12,6 +12,9 @@ PageRank semantics kept on purpose (a textbook PageRank gives different numbers)
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,23 +70,46 @@ def degree_profile(edges: DataFrame) -> DataFrame:
         F.sum("o").cast("long").alias("out_degree"), F.sum("i").cast("long").alias("in_degree"))
 
 
-def weighted_links(edges: DataFrame) -> DataFrame:
-    """``src, dst, out_degree`` for distinct edges, hash-partitioned by ``src``.
+@dataclass
+class Links:
+    """Flat weighted links ``src, dst, out_degree, salt`` and the salted (hot) sources.
 
-    Kept flat (one row per edge) so that a page with many links is many rows rather than one
-    huge adjacency row; partitioning by ``src`` once lets every round's join reuse it.
+    A source whose out-degree exceeds a share of all edges is split over ``salts`` sub-keys by
+    a hash of the target, so a page linking to a large share of the graph is spread over
+    several tasks; only those few sources' ranks are replicated per sub-key.
     """
-    degree = Window.partitionBy("src")
-    return (
-        edges.select("src", "dst")
-        .repartition("src")
-        .withColumn("out_degree", F.count(F.lit(1)).over(degree))
-    )
+
+    table: DataFrame
+    hot: list
+    salts: int
 
 
-def rank_round(links: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
+def weighted_links(edges: DataFrame, salts: int = 16) -> Links:
+    """Distinct ``edges`` with each source's out-degree, hash-partitioned by (src, salt).
+
+    Out-degrees are one aggregation combined map-side.  Sources above
+    max(edges / (4 x partitions), 1000) are salted; there are at most 4 x partitions of them,
+    so the list is bounded whatever the graph size.
+    """
+    spark = edges.sparkSession
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    total = degrees.agg(F.sum("out_degree")).first()[0] or 0
+    limit = max(total / (4 * partitions), 1000)
+    hot = [r[0] for r in degrees.filter(F.col("out_degree") > limit).select("src").collect()]
+    salt = F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(salts))).otherwise(F.lit(0))
+    table = (edges.select("src", "dst").join(degrees, "src")
+             .withColumn("salt", salt.cast("int")).repartition("src", "salt"))
+    return Links(table, hot, salts)
+
+
+def rank_round(links: Links, ranks: DataFrame, damping: float) -> DataFrame:
     """One round: ``node, received, rank`` for every node that receives a share."""
-    shares = links.join(ranks, links["src"] == ranks["node"], "inner").select(
+    fan = F.when(F.col("node").isin(links.hot), F.sequence(F.lit(0), F.lit(links.salts - 1))).otherwise(
+        F.array(F.lit(0)))
+    salted = ranks.select("node", "rank", F.explode(fan).alias("rsalt"))
+    t = links.table
+    shares = t.join(salted, (t["src"] == salted["node"]) & (t["salt"] == salted["rsalt"]), "inner").select(
         F.col("dst"), (F.col("rank") / F.col("out_degree")).alias("share"))
     return shares.groupBy("dst").agg(F.sum("share").alias("received")).select(
         F.col("dst").alias("node"),
@@ -92,22 +118,25 @@ def rank_round(links: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def initial_ranks(links: DataFrame) -> DataFrame:
-    return links.select(F.col("src").alias("node")).distinct().select(
-        "node", F.lit(1.0).alias("rank"))
+def initial_ranks(links: Links) -> DataFrame:
+    return links.table.select(F.col("src").alias("node")).distinct().select("node", F.lit(1.0).alias("rank"))
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
              cut_every: int = 3) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds over distinct ``edges(src, dst)``.
 
-    The flat links are materialised once; ranks are materialised every ``cut_every`` rounds
-    (a reliable checkpoint when the session has a checkpoint folder), so neither the plan nor
-    a recomputation after executor loss grows with the number of rounds.
+    The links are cached once with their (src, salt) partitioning, so each round's join
+    shuffles only the rank table, never the edges; cached blocks lost with an executor are
+    rebuilt from their lineage.  Ranks are materialised every ``cut_every`` rounds (a
+    reliable checkpoint when the session has a checkpoint folder), so the plan does not grow
+    with the number of rounds.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
-    links = cut_lineage(weighted_links(edges))
+    links = weighted_links(edges)
+    links.table.persist(StorageLevel.MEMORY_AND_DISK)
+    links.table.count()
     ranks = initial_ranks(links)
     for i in range(1, iterations + 1):
         ranks = rank_round(links, ranks, damping).select("node", "rank")

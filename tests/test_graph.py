@@ -56,3 +56,29 @@ def test_pagerank_survives_repartitioning(spark, sf):
     a = spark_rows(ops.pagerank(edges.repartition(3), 4))
     b = spark_rows(ops.pagerank(edges.repartition(11), 4))
     assert_rows_equal(a, b, rel=1e-12)
+
+
+def _python_pagerank(edges, rounds, d=0.85):
+    edges = sorted(set(edges))
+    out = {}
+    for s, t in edges:
+        out.setdefault(s, []).append(t)
+    ranks = {s: 1.0 for s in out}
+    for _ in range(rounds):
+        got = {}
+        for s, r in ranks.items():
+            for t in out.get(s, []):
+                got[t] = got.get(t, 0.0) + r / len(out[s])
+        ranks = {n: (1 - d) + d * v for n, v in got.items()}
+    return ranks
+
+
+def test_hub_source_is_salted_and_exact(spark):
+    edges = [("hub", f"n{i}") for i in range(1500)] + [(f"n{i}", "hub") for i in range(0, 1500, 3)]
+    edges += [(f"n{i}", f"n{(i * 7) % 1500}") for i in range(1500)]
+    df = _edges(spark, edges).distinct()
+    links = ops.weighted_links(df)
+    assert links.hot == ["hub"]
+    assert links.table.filter("src = 'hub'").select("salt").distinct().count() > 1
+    got = {r.node: r.rank for r in ops.pagerank(df, 4).collect()}
+    assert got == pytest.approx(_python_pagerank(edges, 4), rel=1e-9)
