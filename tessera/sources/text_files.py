@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_SEP = "\n"
@@ -16,6 +16,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.option("lineSep", LINE_SEP)
+        .option("recursiveFileLookup", "true")
         .text(path)
         .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
     )
@@ -39,7 +40,31 @@ def read_kv_text(spark: SparkSession, path: str, value_type: str = "string") ->
     ``key`` is the text before the first tab and ``value`` the rest, cast to ``value_type``.
     """
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.option("lineSep", LINE_SEP).text(path).select(
+    return spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(path).select(
         parts.getItem(0).alias("key"),
         parts.getItem(1).cast(value_type).alias("value"),
     )
+
+
+def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, byte_offset, line`` for every line of the text files under ``path``.
+
+    The text source gives no offsets, so they are rebuilt: rows of one file split arrive in
+    file order, a split's first line starts right after the previous split's last line, and
+    each line occupies its UTF-8 bytes plus one newline.  A running sum inside each split (one
+    window per split, never per file) plus the sizes of the earlier splits of the same file (a
+    table with one row per split) gives each line's byte offset.
+    """
+    raw = (spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(path)
+           .select(F.col("_metadata.file_path").alias("file_path"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("seq"),
+                   F.col("value").alias("line"))
+           .withColumn("size", F.octet_length("line") + 1))
+    split = Window.partitionBy("file_path", "block").orderBy("seq")
+    within = raw.withColumn("before", F.sum("size").over(split) - F.col("size"))
+    per_split = raw.groupBy("file_path", "block").agg(F.sum("size").alias("split_bytes"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = per_split.withColumn("base", F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)))
+    return within.join(bases.select("file_path", "block", "base"), ["file_path", "block"]).select(
+        "file_path", (F.col("base") + F.col("before")).cast("long").alias("byte_offset"), "line")
