@@ -182,6 +182,11 @@ SELECT book_id, s.book_name, s.book_author, s.isbn, n_updates FROM (
     FROM u GROUP BY book_id)
 """
 
+UNKNOWN_UPDATES_SQL = f"""
+SELECT p.change_seq, p.book_id FROM ({PAYLOADS_SQL_BODY}) p LEFT JOIN books b ON b.book_id = p.book_id
+WHERE p.op = 'update' AND p.valid AND b.book_id IS NULL
+"""
+
 _OUTCOMES_SQL = f"""
 WITH p AS ({PAYLOADS_SQL_BODY}),
 k AS (SELECT p.*, b.book_id IS NOT NULL AS known FROM p LEFT JOIN books b ON b.book_id = p.book_id),

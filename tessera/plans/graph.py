@@ -64,6 +64,15 @@ FROM fields WHERE len(f) >= 2 AND NOT starts_with(f[1], '#')
 
 PARSED_LINKS_SQL = LINKS_SQL
 
+REJECTED_LINK_LINES_SQL = """
+WITH fields AS (
+    SELECT file_path, byte_offset, line, regexp_extract_all(line, '[^ 	]+') AS f FROM link_lines
+)
+SELECT file_path, byte_offset, line,
+       CASE WHEN len(f) = 0 THEN 'empty' WHEN starts_with(f[1], '#') THEN 'comment' ELSE 'one_field' END AS reason
+FROM fields WHERE len(f) < 2 OR starts_with(f[1], '#')
+"""
+
 DISTINCT_LINKS_SQL = f"""
 WITH links AS ({LINKS_SQL})
 SELECT src, dst, count(*)::BIGINT AS n_lines FROM links GROUP BY src, dst

@@ -62,6 +62,13 @@ WHERE rating IS NOT NULL AND rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0,
 
 CLEAN_RATINGS_SQL = VALID_RATINGS_SQL
 
+REJECTED_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at,
+       CASE WHEN rating IS NULL THEN 'null_rating' ELSE 'out_of_range' END AS reason
+FROM ratings
+WHERE rating IS NULL OR rating NOT IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+"""
+
 RATINGS_CSV_LINES_SQL = """
 SELECT user_id, movie_id,
        CAST(user_id AS VARCHAR) || ',' || CAST(movie_id AS VARCHAR) || ',' || COALESCE(CAST(rating AS VARCHAR), '') AS line

@@ -100,3 +100,9 @@ def test_apply_job_writes_snapshot_outcomes_and_invalid(spark, sf, tmp_path):
     assert snap.count() == spark.read.parquet(str(out / [n for n in names if n.startswith("snapshot-")][0])).count()
     invalid = spark.read.parquet(str(out / "invalid"))
     assert invalid.filter("reason IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_unknown_updates_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_rows_equal(spark_rows(plans.unknown_updates(spark, path)), duckdb_rows(plans.UNKNOWN_UPDATES_SQL, path))

@@ -82,3 +82,7 @@ def test_hub_source_is_salted_and_exact(spark):
     assert links.table.filter("src = 'hub'").select("salt").distinct().count() > 1
     got = {r.node: r.rank for r in ops.pagerank(df, 4).collect()}
     assert got == pytest.approx(_python_pagerank(edges, 4), rel=1e-9)
+
+
+def test_rejected_link_lines_match_sql(spark, odd):
+    assert_rows_equal(spark_rows(plans.rejected_link_lines(spark, odd)), duckdb_rows(plans.REJECTED_LINK_LINES_SQL, odd))

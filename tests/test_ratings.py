@@ -61,3 +61,7 @@ def test_random_split_is_repeatable(spark, sf):
     # identical rows land on the same side
     sides = a.groupBy("user_id", "movie_id", "rating", "rated_at").agg(F.countDistinct("split").alias("k"))
     assert sides.filter("k > 1").count() == 0
+
+
+def test_rejected_ratings_match_sql(spark, odd):
+    assert_rows_equal(spark_rows(plans.rejected_ratings(spark, odd)), duckdb_rows(plans.REJECTED_RATINGS_SQL, odd))
