@@ -24,6 +24,8 @@ def main(argv: list[str] | None = None) -> int:
         "postings": ["input", "output"],
         "pagerank": ["input", "rounds", "output"],
         "pi-darts": ["input", "output"],
+        "pi-random": ["points", "output"],
+        "convert-ratings": ["input", "output"],
         "clean-ratings": ["ratings", "output"],
         "ratings-csv": ["ratings", "output"],
         "als-train": ["ratings", "model"],
@@ -53,6 +55,10 @@ def main(argv: list[str] | None = None) -> int:
         batch.pagerank(spark, ns.input, int(ns.rounds), ns.output)
     elif c == "pi-darts":
         print(batch.pi_from_darts(spark, ns.input, ns.output).first().asDict())
+    elif c == "pi-random":
+        print(batch.pi_from_random_points(spark, int(ns.points), ns.output).first().asDict())
+    elif c == "convert-ratings":
+        batch.convert_rating_file(spark, ns.input, ns.output)
     elif c == "clean-ratings":
         batch.clean_ratings(spark, ns.ratings, ns.output)
     elif c == "ratings-csv":

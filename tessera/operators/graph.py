@@ -92,7 +92,7 @@ def weighted_links(edges: DataFrame, salts: int = 16) -> Links:
     so the list is bounded whatever the graph size.
     """
     spark = edges.sparkSession
-    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree")).persist(StorageLevel.MEMORY_AND_DISK)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     total = degrees.agg(F.sum("out_degree")).first()[0] or 0
     limit = max(total / (4 * partitions), 1000)

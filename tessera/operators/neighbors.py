@@ -24,6 +24,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.runtime import cut_lineage
+
 TARGET_PER_CELL = 4
 
 
@@ -54,7 +56,7 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int = 3, query_ke
     to the smaller ``key``.  Fewer than ``k`` rows per query only when the training table has
     fewer than ``k`` rows.
     """
-    train = _collapse_repeats(train.select(key, "x", "y", label), k, key)
+    train = cut_lineage(_collapse_repeats(train.select(key, "x", "y", label), k, key))
     q = queries.select(query_key, F.col("x").alias("qx"), F.col("y").alias("qy"))
     ext = train.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
     qext = q.agg(F.min("qx"), F.max("qx"), F.min("qy"), F.max("qy")).first()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import unit_hash
+from tessera.runtime import cut_lineage
 
 
 def stratified_quotas(class_counts: dict, test_fraction: float) -> dict:
@@ -30,30 +31,25 @@ def stratified_quotas(class_counts: dict, test_fraction: float) -> dict:
     return base
 
 
-def _bucket_count(n: int) -> int:
-    return int(min(65536, max(64, n // 20000)))
-
-
 def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float = 0.3, seed: int = 555,
-                     split: str = "split") -> DataFrame:
+                     split: str = "split", buckets: int = 65536) -> DataFrame:
     """Adds ``split`` ('train' / 'test') with exact per-class test sizes (see
     :func:`stratified_quotas`).  Within a class, rows are taken in order of a seeded hash of
     ``key``, so the same seed gives the same split whatever the partitioning.
 
     A window over a whole class would put the class in one task.  Instead each class is cut
-    into hash buckets; bucket sizes (a small table of classes x buckets rows) locate the one
-    bucket per class where the cut falls, and only that bucket is ranked.
+    into ``buckets`` hash buckets; bucket sizes (a table of at most classes x buckets rows)
+    locate the one bucket per class where the cut falls, and only that bucket is ranked.  The
+    hashed rows are materialised once, so the input is read and de-duplicated a single time.
     """
     u = unit_hash(seed, key)
-    class_counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    n = sum(class_counts.values())
-    quotas = stratified_quotas(class_counts, test_fraction)
-    buckets = _bucket_count(n)
-    scored = df.withColumn("__u", u).withColumn("__b", F.floor(F.col("__u") * buckets).cast("int"))
+    scored = cut_lineage(df.withColumn("__u", u).withColumn("__b", F.floor(F.col("__u") * buckets).cast("int")))
     sizes = scored.groupBy(label, "__b").count().collect()
     per_class: dict = {}
     for row in sizes:
         per_class.setdefault(row[0], {})[row[1]] = row[2]
+    class_counts = {c: sum(v.values()) for c, v in per_class.items()}
+    quotas = stratified_quotas(class_counts, test_fraction)
     cut_bucket, need = {}, {}
     for c, quota in quotas.items():
         seen = 0

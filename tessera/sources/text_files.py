@@ -68,3 +68,26 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     bases = per_split.withColumn("base", F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)))
     return within.join(bases.select("file_path", "block", "base"), ["file_path", "block"]).select(
         "file_path", (F.col("base") + F.col("before")).cast("long").alias("byte_offset"), "line")
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """JSON lines, replacing whatever ``path`` held."""
+    df.write.mode("overwrite").json(path)
+
+
+def convert_ratings(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Whitespace-separated 'user item rating timestamp' lines to header-less 'user,item,rating'
+    CSV; the fourth field is dropped.  Lines with fewer than three fields are skipped."""
+    fields = F.regexp_extract_all(F.col("value"), F.lit(r"\S+"), 0)
+    rows = (spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(source)
+            .select(fields.alias("f")).filter(F.size("f") >= 3)
+            .select(F.get("f", 0).alias("user"), F.get("f", 1).alias("item"), F.get("f", 2).alias("rating")))
+    rows.write.mode("errorifexists").csv(target)
+    return spark.read.csv(target, schema="user string, item string, rating string")
+
+
+def parse_rating_lines(lines: DataFrame, line: str = "value") -> DataFrame:
+    """``user int, item int, rating float`` from comma-separated lines; unparsable fields are null."""
+    parsed = F.from_csv(F.col(line), "user STRING, item STRING, rating STRING")
+    return lines.select(parsed["user"].try_cast("int").alias("user"), parsed["item"].try_cast("int").alias("item"),
+                        parsed["rating"].try_cast("float").alias("rating"))

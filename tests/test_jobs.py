@@ -93,3 +93,9 @@ def test_book_change_command(spark, tiny, tmp_path):
     names = os.listdir(tmp_path / "b")
     assert {"outcomes", "invalid"} <= set(names) and any(n.startswith("snapshot-") for n in names)
     assert snap.count() > 0
+
+
+def test_pi_from_random_points(spark, tmp_path):
+    row = batch.pi_from_random_points(spark, 200_000, str(tmp_path / "pi"), seed=3).first()
+    assert row.tries == 200_000 and abs(row.pi - 3.14159) < 0.02
+    assert spark.read.json(str(tmp_path / "pi")).count() == 1

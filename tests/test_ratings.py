@@ -65,3 +65,18 @@ def test_random_split_is_repeatable(spark, sf):
 
 def test_rejected_ratings_match_sql(spark, odd):
     assert_rows_equal(spark_rows(plans.rejected_ratings(spark, odd)), duckdb_rows(plans.REJECTED_RATINGS_SQL, odd))
+
+
+def test_convert_and_parse_rating_lines(spark, tmp_path):
+    from tessera.sources.text_files import convert_ratings, parse_rating_lines, write_json
+
+    src = tmp_path / "u.data"
+    src.write_text("196\t242\t3\t881250949\n186  302 3 891717742\n\nbad\n")
+    csv = convert_ratings(spark, str(src), str(tmp_path / "csv"))
+    assert sorted(spark_rows(csv)) == [("186", "302", "3"), ("196", "242", "3")]
+    lines = spark.read.text(str(tmp_path / "csv"))
+    typed = sorted(spark_rows(parse_rating_lines(lines)))
+    assert typed == [(186, 302, 3.0), (196, 242, 3.0)]
+    write_json(parse_rating_lines(lines), str(tmp_path / "json"))
+    write_json(parse_rating_lines(lines), str(tmp_path / "json"))
+    assert spark.read.json(str(tmp_path / "json")).count() == 2
