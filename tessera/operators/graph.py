@@ -123,7 +123,7 @@ def initial_ranks(links: Links) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
-             cut_every: int = 3) -> DataFrame:
+             cut_every: int = 4) -> DataFrame:
     """``node, rank`` after ``iterations`` rounds over distinct ``edges(src, dst)``.
 
     The links are cached once with their (src, salt) partitioning, so each round's join

@@ -88,6 +88,11 @@ FROM movies m LEFT JOIN ({VALID_RATINGS_SQL}) r ON r.movie_id = m.movie_id
 GROUP BY m.movie_id, m.title
 """
 
+RATING_STATS_SQL = f"""
+SELECT movie_id, count(*)::BIGINT AS n_ratings, avg(rating::DOUBLE) AS avg_rating
+FROM ({VALID_RATINGS_SQL}) GROUP BY movie_id
+"""
+
 GENRE_RATING_SUMMARY_SQL = f"""
 WITH genres AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
                 WHERE genres IS NOT NULL)

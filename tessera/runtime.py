@@ -42,10 +42,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     then keeps its lineage and lost blocks are recomputed from it.
     """
     spark = df.sparkSession
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if has_checkpoint_dir(spark):
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(shared_dir(spark))
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        # the checkpoint writes from the cached blocks instead of computing the plan again
+        saved = kept.checkpoint(eager=True)
+        kept.unpersist()
+        return saved
     kept.count()
     return kept

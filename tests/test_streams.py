@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tessera.plans import books, ratings, text, visits
 from tessera.plans import streams as plans
 from tessera.streaming import incremental
-from tests.oracle import assert_rows_equal, spark_rows
+from tests.oracle import assert_rows_equal, duckdb_rows, spark_rows
 
 
 def _split_into_files(spark, df, folder, parts, order):
@@ -99,4 +99,5 @@ def test_book_stream_equals_batch_however_cut(spark, request, folder, tmp_path):
 
 def test_registered_streams_on_whole_tables(spark, tiny):
     assert_rows_equal(spark_rows(plans.word_count_stream(spark, tiny)), spark_rows(text.word_count_job(spark, tiny)))
+    assert_rows_equal(spark_rows(plans.rating_stats_stream(spark, tiny)), duckdb_rows(ratings.RATING_STATS_SQL, tiny))
     assert plans.book_change_stream(spark, tiny).count() > 0
