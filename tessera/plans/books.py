@@ -35,6 +35,15 @@ def write_snapshot(table: DataFrame, root: str, batch_id) -> str:
     return path
 
 
+def _tally(*parts: DataFrame, names: list[str]) -> DataFrame:
+    """One row counting the rows of each part by their label ``k``: one scan per part and a
+    single global aggregate, no join."""
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.agg(*[F.count_if(F.col("k") == F.lit(n)).alias(n) for n in names])
+
+
 def book_change_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """``change_seq, valid, reason, book_name, book_author, isbn`` of insert and update requests."""
     ch = ops.distinct_changes(changes(spark, folder)).filter(F.col("op").isin("insert", "update"))
@@ -62,19 +71,18 @@ def delete_all_books(spark: SparkSession, folder: str, out: str | None = None) -
     table = books(spark, folder)
     path = write_snapshot(table.limit(0), out or fresh_path(spark, "books"), 0)
     after = spark.read.parquet(path)
-    return table.agg(F.count(F.lit(1)).alias("n_before")).crossJoin(
-        after.agg(F.count(F.lit(1)).alias("n_after")))
+    return _tally(table.select(F.lit("n_before").alias("k")), after.select(F.lit("n_after").alias("k")),
+                  names=["n_before", "n_after"])
 
 
 def delete_books(spark: SparkSession, folder: str) -> DataFrame:
     """``n_before, n_deleted, n_not_found, n_after`` for the delete requests alone."""
     table = books(spark, folder)
     remaining, outcomes = ops.apply_deletes(table, changes(spark, folder))
-    counts = outcomes.agg(F.count_if(F.col("outcome") == "deleted").alias("n_deleted"),
-                          F.count_if(F.col("outcome") == "not_found").alias("n_not_found"))
-    before = table.agg(F.count(F.lit(1)).alias("n_before"))
-    after = remaining.agg(F.count(F.lit(1)).alias("n_after"))
-    return before.crossJoin(counts).crossJoin(after).select("n_before", "n_deleted", "n_not_found", "n_after")
+    return _tally(table.select(F.lit("n_before").alias("k")),
+                  outcomes.select(F.concat(F.lit("n_"), F.col("outcome")).alias("k")),
+                  remaining.select(F.lit("n_after").alias("k")),
+                  names=["n_before", "n_deleted", "n_not_found", "n_after"])
 
 
 def insert_books(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -83,11 +91,10 @@ def insert_books(spark: SparkSession, folder: str, out: str | None = None) -> Da
     appended, new = ops.apply_inserts(table, changes(spark, folder))
     last_batch = changes(spark, folder).agg(F.max("batch_id")).first()[0] or 0
     path = write_snapshot(appended, out or fresh_path(spark, "books"), last_batch)
-    before = table.agg(F.count(F.lit(1)).alias("n_before"))
-    inserted = spark.read.parquet(path).join(table.select("book_id"), "book_id", "left_anti").agg(
-        F.count(F.lit(1)).alias("n_inserted"))
-    return before.crossJoin(inserted).select(
-        "n_before", "n_inserted", (F.col("n_before") + F.col("n_inserted")).alias("n_after"))
+    written = spark.read.parquet(path)
+    counts = _tally(table.select(F.lit("n_before").alias("k")), written.select(F.lit("n_after").alias("k")),
+                    names=["n_before", "n_after"])
+    return counts.select("n_before", (F.col("n_after") - F.col("n_before")).alias("n_inserted"), "n_after")
 
 
 def update_books(spark: SparkSession, folder: str) -> DataFrame:
