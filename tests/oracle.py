@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the same parquet tables and compare with Spark output."""
+"""Run expected-answer SQL on DuckDB over the same parquet tables and compare with Spark output."""
 
 from __future__ import annotations
 

@@ -8,7 +8,7 @@ from tessera.plans import replies as plans
 from tests.oracle import assert_rows_equal, spark_rows
 
 
-def _reference_parse(reply_id, text):
+def _parse_by_rules(reply_id, text):
     """Plain-Python statement of the parsing rules, used as the brute-force answer."""
     if text is None:
         return None
@@ -56,7 +56,7 @@ def test_matches_plain_python(spark, request, folder):
     raw = duckdb.sql(f"SELECT reply_id, reply_text FROM '{path}/model_replies.parquet'").fetchall()
     expect, invalid = [], set()
     for rid, text in raw:
-        parsed = _reference_parse(rid, text)
+        parsed = _parse_by_rules(rid, text)
         if parsed is None:
             invalid.add(rid)
         else:
