@@ -7,7 +7,9 @@ definition of a word.  Words compare exactly: case, punctuation and accents are
 
 from __future__ import annotations
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,29 +92,39 @@ def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with ``counters`` slots.
+    """Per-partition Misra-Gries summary with ``counters`` slots, computed on Arrow batches.
 
     Each partition's estimates undercount by at most (partition tokens) / (counters + 1), so
     after summing partitions every estimate is within N / (counters + 1) of the true count.
     """
 
     def summarise(batches):
-        kept = pd.Series(dtype="int64")
+        kept = None
         for batch in batches:
-            kept = kept.add(batch["word"].value_counts(), fill_value=0)
-            if len(kept) > 4 * counters:
-                kept = _prune(kept, counters)
-        kept = _prune(kept, counters)
-        yield pd.DataFrame({"word": kept.index.astype(object), "est": kept.values.astype("int64")})
+            counted = pc.value_counts(batch.column(0))
+            part = pa.table({"word": counted.field("values"), "est": counted.field("counts")})
+            kept = part if kept is None else pa.concat_tables([kept, part])
+            if kept.num_rows > 4 * counters:
+                kept = _prune(_merge(kept), counters)
+        if kept is not None:
+            yield from _prune(_merge(kept), counters).to_batches()
 
     return summarise
 
 
-def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    return counts[counts > cut] - cut
+def _merge(table: pa.Table) -> pa.Table:
+    summed = table.group_by("word").aggregate([("est", "sum")])
+    return pa.table({"word": summed["word"], "est": summed["est_sum"]})
+
+
+def _prune(table: pa.Table, counters: int) -> pa.Table:
+    """Subtract the (counters + 1)-th largest count from all and keep the positive ones."""
+    if table.num_rows <= counters:
+        return table
+    est = table["est"].to_numpy()
+    cut = np.partition(est, -(counters + 1))[-(counters + 1)]
+    keep = est > cut
+    return pa.table({"word": table["word"].filter(pa.array(keep)), "est": pa.array(est[keep] - cut)})
 
 
 def approx_top_words(tokens: DataFrame, n: int = 100, counters: int = 2000) -> DataFrame:
@@ -122,6 +134,6 @@ def approx_top_words(tokens: DataFrame, n: int = 100, counters: int = 2000) -> D
     ``counters`` rows per partition whatever the vocabulary size.  Estimates never exceed the
     true count and undercount by at most N / (counters + 1).
     """
-    summaries = tokens.select("word").mapInPandas(_misra_gries(counters), "word string, est long")
+    summaries = tokens.select("word").mapInArrow(_misra_gries(counters), "word string, est long")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est_count"))
     return merged.orderBy(F.col("est_count").desc(), F.col("word").asc()).limit(n)

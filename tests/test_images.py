@@ -129,3 +129,11 @@ WHERE rk <= 100
 def test_table_queries(spark, sf):
     assert_rows_equal(spark_rows(plans.labelled_image_table(spark, sf)), duckdb_rows(LABELLED_SQL, sf))
     assert_rows_equal(spark_rows(plans.images_head_per_class(spark, sf)), duckdb_rows(HEAD_SQL, sf))
+
+
+def test_list_files_reads_sizes_only(spark, image_dir):
+    from tessera.sources.images import list_files
+
+    listed = {r.uri.rsplit("/", 1)[1]: r.length for r in list_files(spark, str(image_dir)).collect()}
+    assert listed["LICENSE_0.txt"] == len("made-up licence text for the test")
+    assert len(listed) == 27

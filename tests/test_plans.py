@@ -26,7 +26,8 @@ PLANS = {
     "recipe_replies_parse_job": replies.recipe_replies_parse_job,
 }
 PYTHON_BY_DESIGN = {"approx_top_words"}
-PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "PythonMapInArrow", "FlatMapGroupsInPandas")
+PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "PythonMapInArrow",
+                "FlatMapGroupsInPandas")
 
 
 @pytest.mark.parametrize("name", sorted(PLANS))
