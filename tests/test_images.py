@@ -134,6 +134,7 @@ def test_table_queries(spark, sf):
 def test_list_files_reads_sizes_only(spark, image_dir):
     from tessera.sources.images import list_files
 
-    listed = {r.uri.rsplit("/", 1)[1]: r.length for r in list_files(spark, str(image_dir)).collect()}
-    assert listed["LICENSE_0.txt"] == len("made-up licence text for the test")
+    listed = {r.uri: r.length for r in list_files(spark, str(image_dir)).collect()}
+    licence = [n for u, n in listed.items() if u.endswith("/LICENSE_0.txt")]
+    assert licence == [len("made-up licence text for the test")]
     assert len(listed) == 27
