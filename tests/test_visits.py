@@ -103,3 +103,31 @@ def test_batch_scoring_covers_every_row(spark, odd):
     worst = plans.conversion_worst_errors(spark, odd).collect()
     assert [r.position for r in worst] == list(range(1, 11))
     assert all(a.error >= b.error for a, b in zip(worst, worst[1:]))
+
+
+def _model_rows_numpy(folder):
+    rows = duckdb_rows(plans.MODEL_ROWS_SQL, folder)
+    ids = np.array([r[0] for r in rows])
+    x = np.array([[r[1], r[2], r[3]] for r in rows], dtype=float)
+    y = np.array([r[4] for r in rows], dtype=float)
+    return ids, x, y
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_coefficients_and_errors_match_numpy_on_tables(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    ids, x, y = _model_rows_numpy(path)
+    counts = np.bincount(y.astype(int))
+    w = (len(y) / (2 * counts))[y.astype(int)]
+    beta = _newton(x, y, w)
+    got = dict(spark_rows(plans.logistic_coefficients(spark, path)))
+    assert np.allclose([got["intercept"], got["age"], got["new_user"], got["total_pages_visited"]], beta,
+                       rtol=1e-4, atol=1e-5)
+    model = str(request.getfixturevalue("tmp_path") / "m")
+    plans.train_and_save_conversion_model(spark, path, model)
+    p = 1 / (1 + np.exp(-(beta[0] + x @ beta[1:])))
+    err = np.abs(p - y)
+    order = sorted(range(len(ids)), key=lambda i: (-err[i], ids[i]))[:10]
+    worst = plans.conversion_worst_errors(spark, path, model).orderBy("position").collect()
+    assert [r.visit_id for r in worst] == [int(ids[i]) for i in order]
+    assert np.allclose([r.error for r in worst], err[order], atol=1e-6)
