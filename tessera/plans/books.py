@@ -114,6 +114,12 @@ def book_change_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     return ops.change_outcomes(books(spark, folder), changes(spark, folder)).select("change_seq", "op", "outcome")
 
 
+def book_change_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """``batch_id, outcome, n``: how each delivery batch's changes turned out."""
+    outcomes = ops.change_outcomes(books(spark, folder), changes(spark, folder))
+    return outcomes.groupBy("batch_id", "outcome").agg(F.count(F.lit(1)).alias("n"))
+
+
 def book_changes_apply_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Apply all changes and write ``snapshot-<last batch id>``, ``outcomes`` and ``invalid``
     under ``out``; returns the new snapshot as written."""
@@ -210,6 +216,8 @@ FROM k LEFT JOIN fd ON fd.book_id = k.book_id
 
 BOOK_CHANGE_OUTCOMES_SQL = f"SELECT change_seq, op, outcome FROM ({_OUTCOMES_SQL})"
 
+BOOK_CHANGE_BATCHES_SQL = f"SELECT batch_id, outcome, count(*)::BIGINT AS n FROM ({_OUTCOMES_SQL}) GROUP BY batch_id, outcome"
+
 BOOK_SNAPSHOT_AFTER_CHANGES_SQL = f"""
 WITH o AS ({_OUTCOMES_SQL}),
 last AS (SELECT book_id, arg_max(struct_pack(book_name, book_author, isbn), change_seq) AS s

@@ -106,3 +106,9 @@ def test_apply_job_writes_snapshot_outcomes_and_invalid(spark, sf, tmp_path):
 def test_unknown_updates_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_rows_equal(spark_rows(plans.unknown_updates(spark, path)), duckdb_rows(plans.UNKNOWN_UPDATES_SQL, path))
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_change_batches_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_rows_equal(spark_rows(plans.book_change_batches(spark, path)), duckdb_rows(plans.BOOK_CHANGE_BATCHES_SQL, path))
