@@ -145,6 +145,26 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     return ranks
 
 
+def rank_totals(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+    """``round, n_nodes, total_rank`` after each round 0..iterations.
+
+    Shows how much rank the variant loses through pages without out-links.  Each round's
+    ranks are materialised (checkpointed when possible) before its one-row total is taken, so
+    no round is computed twice."""
+    spark = edges.sparkSession
+    links = weighted_links(edges)
+    links.table.persist(StorageLevel.MEMORY_AND_DISK)
+    ranks = initial_ranks(links)
+    totals = []
+    for i in range(iterations + 1):
+        if i > 0:
+            ranks = rank_round(links, ranks, damping).select("node", "rank")
+        ranks = cut_lineage(ranks)
+        row = ranks.agg(F.count(F.lit(1)), F.sum("rank")).first()
+        totals.append((i, int(row[0]), float(row[1] or 0.0)))
+    return spark.createDataFrame(totals, "round int, n_nodes long, total_rank double")
+
+
 def top_ranked(ranks: DataFrame, n: int = 100) -> DataFrame:
     """``position, node, rank``: the ``n`` highest ranks, ties by node ascending."""
     best = ranks.orderBy(F.col("rank").desc(), F.col("node").asc()).limit(n)

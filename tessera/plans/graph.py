@@ -50,6 +50,11 @@ def pagerank_job(spark: SparkSession, folder: str, iterations: int = 10) -> Data
     return ops.pagerank(_edges(spark, folder), iterations)
 
 
+def pagerank_mass_leak(spark: SparkSession, folder: str, iterations: int = 10) -> DataFrame:
+    """``round, n_nodes, total_rank`` of the damped variant, rounds 0..10."""
+    return ops.rank_totals(_edges(spark, folder), iterations)
+
+
 def pagerank_top_nodes(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
     return ops.top_ranked(ops.pagerank(_edges(spark, folder), 10), n)
 
@@ -117,3 +122,8 @@ PAGERANK_TOP_NODES_SQL = (
     + "\nSELECT CAST(row_number() OVER (ORDER BY rank DESC, node) AS INTEGER) AS position, node, rank"
     " FROM r10 ORDER BY rank DESC, node LIMIT 100"
 )
+
+PAGERANK_MASS_LEAK_SQL = _ranks_sql(10) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS round, count(*)::BIGINT AS n_nodes, coalesce(sum(rank), 0.0) AS total_rank FROM r{i}"
+    for i in range(11)
+)

@@ -45,6 +45,7 @@ def test_parse_links_dirty_lines(spark):
     ("pagerank_first_round", "PAGERANK_FIRST_ROUND_SQL"),
     ("pagerank_job", "PAGERANK_SQL"),
     ("pagerank_top_nodes", "PAGERANK_TOP_NODES_SQL"),
+    ("pagerank_mass_leak", "PAGERANK_MASS_LEAK_SQL"),
 ])
 def test_graph_queries_match_sql(spark, sf, query, sql):
     got = spark_rows(getattr(plans, query)(spark, sf))
@@ -86,3 +87,12 @@ def test_hub_source_is_salted_and_exact(spark):
 
 def test_rejected_link_lines_match_sql(spark, odd):
     assert_rows_equal(spark_rows(plans.rejected_link_lines(spark, odd)), duckdb_rows(plans.REJECTED_LINK_LINES_SQL, odd))
+
+
+def test_rank_totals_follow_python(spark):
+    edges = [("A", "B"), ("A", "C"), ("B", "C"), ("C", "A"), ("C", "D"), ("E", "A")]
+    totals = {r["round"]: (r.n_nodes, r.total_rank) for r in ops.rank_totals(_edges(spark, edges), 4).collect()}
+    assert totals[0] == (4, 4.0)
+    for k in range(1, 5):
+        ranks = _python_pagerank(edges, k)
+        assert totals[k][0] == len(ranks) and totals[k][1] == pytest.approx(sum(ranks.values()), rel=1e-12)
