@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -46,23 +49,50 @@ def read_kv_text(spark: SparkSession, path: str, value_type: str = "string") ->
     )
 
 
+def _bytes_before(batches):
+    """Running byte count of earlier lines of the same file split, per scan partition.
+
+    Rows of one split arrive together and in file order inside a scan partition, so the count
+    is a cumulative sum that restarts wherever (file, split) changes, carried across batches.
+    """
+    last_key, carry = None, 0
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        files, blocks = batch.column("file_path"), batch.column("block")
+        size = batch.column("size").to_numpy().astype(np.int64)
+        starts = np.zeros(n, dtype=bool)
+        starts[0] = last_key != (files[0].as_py(), blocks[0].as_py())
+        if n > 1:
+            changed = pc.or_(pc.not_equal(files.slice(1), files.slice(0, n - 1)),
+                             pc.not_equal(blocks.slice(1), blocks.slice(0, n - 1)))
+            starts[1:] = changed.to_numpy(zero_copy_only=False)
+        upto = np.cumsum(size) - size
+        base = np.maximum.accumulate(np.where(starts, upto, 0))
+        before = upto - base
+        first_start = int(np.argmax(starts)) if starts.any() else n
+        before[:first_start] += carry
+        carry = int(before[-1] + size[-1])
+        last_key = (files[n - 1].as_py(), blocks[n - 1].as_py())
+        yield batch.append_column("before", pa.array(before, pa.int64()))
+
+
 def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     """``file_path, byte_offset, line`` for every line of the text files under ``path``.
 
-    The text source gives no offsets, so they are rebuilt: rows of one file split arrive in
-    file order, a split's first line starts right after the previous split's last line, and
-    each line occupies its UTF-8 bytes plus one newline.  A running sum inside each split (one
-    window per split, never per file) plus the sizes of the earlier splits of the same file (a
-    table with one row per split) gives each line's byte offset.
+    The text source gives no offsets, so they are rebuilt without moving the text: a line's
+    offset is the size of the earlier splits of its file (a table with one row per split,
+    summed map-side) plus the bytes of the earlier lines of its split (a running sum over the
+    scan partition, see :func:`_bytes_before`).  A split's first line starts right after the
+    previous split's last line, and each line takes its UTF-8 bytes plus one newline.
     """
     raw = (spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(path)
            .select(F.col("_metadata.file_path").alias("file_path"),
                    F.col("_metadata.file_block_start").alias("block"),
-                   F.monotonically_increasing_id().alias("seq"),
                    F.col("value").alias("line"))
-           .withColumn("size", F.octet_length("line") + 1))
-    split = Window.partitionBy("file_path", "block").orderBy("seq")
-    within = raw.withColumn("before", F.sum("size").over(split) - F.col("size"))
+           .withColumn("size", (F.octet_length("line") + 1).cast("long")))
+    within = raw.mapInArrow(_bytes_before, "file_path string, block long, line string, size long, before long")
     per_split = raw.groupBy("file_path", "block").agg(F.sum("size").alias("split_bytes"))
     earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     bases = per_split.withColumn("base", F.coalesce(F.sum("split_bytes").over(earlier), F.lit(0)))
