@@ -138,3 +138,12 @@ def test_list_files_reads_sizes_only(spark, image_dir):
     licence = [n for u, n in listed.items() if u.endswith("/LICENSE_0.txt")]
     assert licence == [len("made-up licence text for the test")]
     assert len(listed) == 27
+
+
+def test_decode_job_lists_failures_in_a_table(spark, image_dir, tmp_path):
+    from tessera.jobs import batch
+
+    result = batch.decode_images(spark, str(image_dir), str(tmp_path / "out"))
+    assert (result["decoded"], result["failed"]) == (25, 2)
+    names = {r.uri.rsplit("/", 1)[1] for r in spark.read.parquet(result["failed_list"]).collect()}
+    assert names == {"LICENSE_0.txt", "img_999.png"}
