@@ -3,8 +3,10 @@ and the book change log.
 
 Pattern: a parquet file stream feeds ``foreachBatch``; each micro-batch writes its partial
 result to ``<out>/partials/batch_id=<id>`` with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it.  The current answer is an aggregate over all
-partials, which only depends on the set of rows seen, not on how they were cut into batches.
+replaces its own output instead of adding to it.  Every ``compact_every`` batches the state so
+far is folded into ``<out>/base/upto=<id>``.  The current answer merges the newest base with
+the later partials; it only depends on the set of rows seen, not on how they were cut into
+batches.
 Progress (source offsets) lives in ``<out>/checkpoint``; restarting with the same ``out``
 resumes after the last committed batch.
 """
@@ -48,46 +50,84 @@ def _read_partials(spark: SparkSession, out: str, name: str, schema: str) -> Dat
         raise
 
 
+COMPACT_EVERY = 50
+
+
+def _state(spark: SparkSession, out: str, columns: str, merge) -> DataFrame:
+    """Merged state: the newest ``base/upto=<id>`` plus the partials of later batches."""
+    partials = _read_partials(spark, out, "partials", f"{columns}, batch_id long")
+    bases = _read_partials(spark, out, "base", f"{columns}, upto long")
+    upto = bases.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return merge(partials.drop("batch_id"))
+    newer = partials.filter(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    return merge(bases.filter(F.col("upto") == F.lit(upto)).drop("upto").unionByName(newer))
+
+
+def _add_partial(spark: SparkSession, part: DataFrame, out: str, batch_id: int, columns: str, merge,
+                 every: int) -> None:
+    """Write a batch's partial result; every ``every`` batches fold everything so far into a
+    new base, so reading the state touches one base and fewer than ``every`` partials.  Both
+    writes overwrite their own batch-named folder, so a replayed batch rewrites the same data."""
+    _write_partial(part, out, "partials", batch_id)
+    if every and (batch_id + 1) % every == 0:
+        _state(spark, out, columns, merge).write.mode("overwrite").parquet(f"{out}/base/upto={batch_id}")
+
+
+def _sum_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+
+
+def _distinct_postings(rows: DataFrame) -> DataFrame:
+    return rows.select("word", "doc", "pos").distinct()
+
+
+def _sum_ratings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("movie_id").agg(F.sum("n").cast("long").alias("n"), F.sum("s").alias("s"))
+
+
 def word_count_stream(spark: SparkSession, source: str, schema, out: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Count words of streamed text lines; returns ``word, n`` over everything processed."""
+    columns = "word string, n long"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_partial(text.word_count(text.tokenize(batch)), out, "partials", batch_id)
+        part = text.word_count(text.tokenize(batch))
+        _add_partial(spark, part, out, batch_id, columns, _sum_counts, compact_every)
 
     run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    partials = _read_partials(spark, out, "partials", "word string, n long, batch_id long")
-    return partials.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+    return _state(spark, out, columns, _sum_counts)
 
 
 def inverted_index_stream(spark: SparkSession, source: str, schema, out: str,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Maintain the positional index of streamed lines; returns ``word, n_postings, postings``."""
+    columns = "word string, doc string, pos int"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _write_partial(text.postings_long(text.tokenize(batch)), out, "partials", batch_id)
+        part = text.postings_long(text.tokenize(batch)).select("word", "doc", F.col("pos").cast("int"))
+        _add_partial(spark, part, out, batch_id, columns, _distinct_postings, compact_every)
 
     run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    partials = _read_partials(spark, out, "partials", "word string, doc string, pos int, batch_id long")
-    return text.inverted_index(partials.select("word", "doc", "pos"))
+    return text.inverted_index(_state(spark, out, columns, _distinct_postings))
 
 
 def rating_stats_stream(spark: SparkSession, source: str, schema, out: str,
-                        max_files: int | None = None) -> DataFrame:
+                        max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Per-movie count and mean of streamed valid ratings; late rows count like any other.
     Invalid rows are kept under ``<out>/rejected`` with their reason."""
+    columns = "movie_id long, n long, s double"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         valid, invalid = split_valid(batch)
         sums = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                              F.sum(F.col("rating").cast("double")).alias("s"))
-        _write_partial(sums, out, "partials", batch_id)
+        _add_partial(spark, sums, out, batch_id, columns, _sum_ratings, compact_every)
         _write_partial(invalid, out, "rejected", batch_id)
 
     run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    partials = _read_partials(spark, out, "partials", "movie_id long, n long, s double, batch_id long")
-    return partials.groupBy("movie_id").agg(
-        F.sum("n").cast("long").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
+    state = _state(spark, out, columns, _sum_ratings)
+    return state.select("movie_id", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating"))
 
 
 def scoring_stream(spark: SparkSession, source: str, schema, model_path: str, out: str,

@@ -101,3 +101,20 @@ def test_registered_streams_on_whole_tables(spark, tiny):
     assert_rows_equal(spark_rows(plans.word_count_stream(spark, tiny)), spark_rows(text.word_count_job(spark, tiny)))
     assert_rows_equal(spark_rows(plans.rating_stats_stream(spark, tiny)), duckdb_rows(ratings.RATING_STATS_SQL, tiny))
     assert plans.book_change_stream(spark, tiny).count() > 0
+
+
+def test_compaction_keeps_answers(spark, sf, tmp_path):
+    lines = spark.read.parquet(f"{sf}/text_lines.parquet")
+    src = _split_into_files(spark, lines, _stage(tmp_path, "src"), 5, ["file_path", "byte_offset"])
+    inbox = _stage(tmp_path, "inbox")
+    out_wc, out_ix = str(tmp_path / "wc"), str(tmp_path / "ix")
+    files = f"{inbox}/*/*.parquet"
+    _feed(spark, inbox, src, 3, lines.schema)
+    incremental.word_count_stream(spark, files, lines.schema, out_wc, max_files=1, compact_every=2)
+    _feed(spark, inbox, src, 5, lines.schema)
+    wc = incremental.word_count_stream(spark, files, lines.schema, out_wc, max_files=1, compact_every=2)
+    ix = incremental.inverted_index_stream(spark, files, lines.schema, out_ix, max_files=1, compact_every=2)
+    assert sorted(p.name for p in (tmp_path / "wc" / "base").iterdir() if p.name.startswith("upto=")) == [
+        "upto=1", "upto=3"]
+    assert_rows_equal(spark_rows(wc), spark_rows(text.word_count_job(spark, sf)))
+    assert_rows_equal(spark_rows(ix), spark_rows(text.inverted_index_job(spark, sf)))
