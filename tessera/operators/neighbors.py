@@ -117,6 +117,16 @@ def majority_vote(neighbors: DataFrame, query_key: str = "query_id", label: str
         F.max_by(F.col(label), F.struct(F.col("votes"), -F.col(label))).alias(label))
 
 
+def label_purity(neighbors: DataFrame, query_key: str = "query_id", label: str = "label") -> DataFrame:
+    """``query_key, label, k, purity``: the voted label and the share of neighbours carrying it."""
+    votes = majority_vote(neighbors, query_key, label)
+    sizes = neighbors.groupBy(query_key).agg(
+        F.count(F.lit(1)).alias("k"), F.collect_list(label).alias("__labels"))
+    return votes.join(sizes, query_key).select(
+        query_key, label, F.col("k").cast("int").alias("k"),
+        (F.size(F.filter("__labels", lambda x: x == F.col(label))) / F.col("k")).alias("purity"))
+
+
 def knn_classify(queries: DataFrame, train: DataFrame, k: int = 3, query_key: str = "query_id",
                  key: str = "point_id", label: str = "label") -> DataFrame:
     return majority_vote(nearest_neighbors(queries, train, k, query_key, key, label), query_key, label)

@@ -80,6 +80,15 @@ def genre_summary(valid: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_distribution(valid: DataFrame, movies: DataFrame) -> DataFrame:
+    """``genre, rating, n``: valid ratings per genre and half-star value.  Ratings are counted
+    per (movie, value) first, so the genre explode multiplies that small table only."""
+    per_value = valid.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n"))
+    genres = movies.select(
+        "movie_id", F.explode(F.array_distinct(F.split(F.col("genres"), "\\|", -1))).alias("genre"))
+    return per_value.join(genres, "movie_id").groupBy("genre", "rating").agg(F.sum("n").cast("long").alias("n"))
+
+
 def approx_median(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
     """``movie_id, n_ratings, median``: a rating value whose rank is within n/accuracy of n/2.
 

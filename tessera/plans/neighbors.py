@@ -35,6 +35,12 @@ def knn_classify_job(spark: SparkSession, folder: str) -> DataFrame:
     return ops.knn_classify(query_points(spark, folder), training_points(spark, folder), K)
 
 
+def knn_neighbor_label_purity(spark: SparkSession, folder: str) -> DataFrame:
+    """``query_id, label, k, purity``: how unanimous each query's 3-NN vote is."""
+    nn = ops.nearest_neighbors(query_points(spark, folder), training_points(spark, folder), K)
+    return ops.label_purity(nn)
+
+
 def knn_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """``n_queries, n_correct, accuracy`` with points whose id ends in 0 held out."""
     pts = training_points(spark, folder)
@@ -77,6 +83,14 @@ SELECT query_id, label FROM (
     SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, label) AS r FROM v) WHERE r = 1
 """
 
+KNN_LABEL_PURITY_SQL = f"""
+WITH nn AS ({NEAREST_NEIGHBORS_SQL}),
+v AS (SELECT query_id, label, count(*) AS votes FROM nn GROUP BY query_id, label),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY votes DESC, label) AS r FROM v) WHERE r = 1),
+k AS (SELECT query_id, count(*) AS k FROM nn GROUP BY query_id)
+SELECT w.query_id, w.label, CAST(k.k AS INTEGER) AS k, w.votes / k.k AS purity FROM w JOIN k USING (query_id)
+"""
+
 KNN_HOLDOUT_ACCURACY_SQL = f"""
 WITH pts AS ({_TRAIN_SQL}),
 q AS (SELECT * FROM pts WHERE point_id % 10 = 0),

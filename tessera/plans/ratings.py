@@ -40,6 +40,11 @@ def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.genre_summary(valid_ratings(spark, folder), read_table(spark, folder, "movies"))
 
 
+def genre_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """``genre, rating, n``: how the valid ratings of each genre spread over the half stars."""
+    return ops.genre_distribution(valid_ratings(spark, folder), read_table(spark, folder, "movies"))
+
+
 def approx_movie_median_rating(spark: SparkSession, folder: str) -> DataFrame:
     return ops.approx_median(valid_ratings(spark, folder))
 
@@ -102,6 +107,14 @@ FROM ({VALID_RATINGS_SQL}) r JOIN genres g ON g.movie_id = r.movie_id
 GROUP BY g.genre
 """
 
+GENRE_RATING_DISTRIBUTION_SQL = f"""
+WITH genres AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
+                WHERE genres IS NOT NULL)
+SELECT g.genre, r.rating, count(*)::BIGINT AS n
+FROM ({VALID_RATINGS_SQL}) r JOIN genres g ON g.movie_id = r.movie_id
+GROUP BY g.genre, r.rating
+"""
+
 PREDICTION_ERROR_SQL = f"""
 WITH v AS ({VALID_RATINGS_SQL}),
 m AS (SELECT movie_id, avg(rating::DOUBLE) AS mean FROM v GROUP BY movie_id),

@@ -58,3 +58,10 @@ def test_fewer_training_rows_than_k(spark):
 def test_knn_queries_match_sql(spark, request, folder, query, sql):
     path = request.getfixturevalue(folder)
     assert_rows_equal(spark_rows(getattr(plans, query)(spark, path)), duckdb_rows(getattr(plans, sql), path), rel=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_label_purity_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_rows_equal(spark_rows(plans.knn_neighbor_label_purity(spark, path)),
+                      duckdb_rows(plans.KNN_LABEL_PURITY_SQL, path), rel=1e-12)

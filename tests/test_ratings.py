@@ -80,3 +80,10 @@ def test_convert_and_parse_rating_lines(spark, tmp_path):
     write_json(parse_rating_lines(lines), str(tmp_path / "json"))
     write_json(parse_rating_lines(lines), str(tmp_path / "json"))
     assert spark.read.json(str(tmp_path / "json")).count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_genre_distribution_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_rows_equal(spark_rows(plans.genre_rating_distribution(spark, path)),
+                      duckdb_rows(plans.GENRE_RATING_DISTRIBUTION_SQL, path))
