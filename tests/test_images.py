@@ -27,12 +27,15 @@ def image_dir(tmp_path_factory):
     """Reddish and bluish images in two class folders, a text file and a cut-off PNG."""
     root = tmp_path_factory.mktemp("imgs")
     rng = np.random.default_rng(1)
+    written = {}
     for cls, base in (("marsh_lily", (200, 40, 40)), ("frost_aster", (40, 40, 200))):
         d = root / "images" / "b0" / cls
         d.mkdir(parents=True)
         for i in range(12):
-            img = np.clip(np.array(base) + rng.integers(-30, 30, (9 + i, 7 + i, 3)), 0, 255)
+            img = np.clip(np.array(base) + rng.integers(-30, 30, (9 + i, 7 + i, 3)), 0, 255).astype(np.uint8)
             (d / f"img_{i:03d}.png").write_bytes(_png(img))
+            written[f"/images/b0/{cls}/img_{i:03d}.png"] = img
+    np.savez(root.parent / f"{root.name}-written.npz", **{k.replace("/", "|"): v for k, v in written.items()})
     (root / "images" / "b0" / "LICENSE_0.txt").write_text("made-up licence text for the test")
     cut = _png(np.full((10, 10, 3), 99))
     (root / "images" / "b0" / "marsh_lily" / "img_999.png").write_bytes(cut[: len(cut) // 2])
@@ -42,6 +45,16 @@ def image_dir(tmp_path_factory):
     return root
 
 
+def test_decoded_pixels_equal_written_arrays(spark, image_dir):
+    written = {k.replace("|", "/"): v for k, v in np.load(image_dir.parent / f"{image_dir.name}-written.npz").items()}
+    root = str(image_dir)
+    got = {r.path: r for r in plans.decoded_images(spark, root, strip="file://" + root).collect()}
+    for path, rgb in written.items():
+        r = got[path]
+        assert (r.height, r.width) == rgb.shape[:2]
+        assert bytes(r.data) == np.ascontiguousarray(rgb[..., ::-1]).tobytes()
+
+
 def test_decode_is_bgr_and_drops_bad_files(spark, image_dir):
     [px] = plans.decoded_images(spark, str(image_dir / "one")).collect()
     assert (px.height, px.width, px.n_channels, bytes(px.data)) == (1, 1, 3, bytes([30, 20, 10]))
