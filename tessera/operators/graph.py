@@ -84,6 +84,18 @@ class Links:
     salts: int
 
 
+def reciprocity(edges: DataFrame) -> DataFrame:
+    """``src, out_degree, reciprocated, share``: how many of each page's distinct links are
+    answered by a link back.  One join of the edges with their reverses on the full pair, so
+    a page with many links is spread by its targets rather than sent to one task."""
+    pairs = edges.select("src", "dst").distinct()
+    back = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("back"))
+    joined = pairs.join(back, ["src", "dst"], "left")
+    return joined.groupBy("src").agg(
+        F.count(F.lit(1)).alias("out_degree"), F.count("back").alias("reciprocated")).withColumn(
+        "share", F.col("reciprocated") / F.col("out_degree"))
+
+
 def weighted_links(edges: DataFrame, salts: int = 16) -> Links:
     """Distinct ``edges`` with each source's out-degree, hash-partitioned by (src, salt).
 

@@ -80,6 +80,14 @@ def genre_summary(valid: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def ratings_by_month(valid: DataFrame, time: str = "rated_at") -> DataFrame:
+    """``month, n_ratings, avg_rating``: valid ratings per calendar month of their own
+    timestamp, so a late row counts in the month it names; rows without a time are left out."""
+    dated = valid.filter(F.col(time).isNotNull()).withColumn("month", F.date_trunc("month", F.col(time)))
+    return dated.groupBy("month").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                      F.avg(F.col("rating").cast("double")).alias("avg_rating"))
+
+
 def genre_distribution(valid: DataFrame, movies: DataFrame) -> DataFrame:
     """``genre, rating, n``: valid ratings per genre and half-star value.  Ratings are counted
     per (movie, value) first, so the genre explode multiplies that small table only."""

@@ -40,6 +40,11 @@ def link_degree_profile(spark: SparkSession, folder: str) -> DataFrame:
     return ops.degree_profile(_edges(spark, folder))
 
 
+def link_reciprocity(spark: SparkSession, folder: str) -> DataFrame:
+    """``src, out_degree, reciprocated, share`` of every page with a distinct link."""
+    return ops.reciprocity(_edges(spark, folder))
+
+
 def pagerank_first_round(spark: SparkSession, folder: str) -> DataFrame:
     """``node, received, rank`` after one round."""
     links = ops.weighted_links(_edges(spark, folder))
@@ -96,6 +101,14 @@ SELECT node, sum(o)::BIGINT AS out_degree, sum(i)::BIGINT AS in_degree FROM side
 """
 
 
+LINK_RECIPROCITY_SQL = f"""
+WITH edges AS (SELECT DISTINCT src, dst FROM ({LINKS_SQL}))
+SELECT e.src, count(*)::BIGINT AS out_degree, count(r.src)::BIGINT AS reciprocated, count(r.src) / count(*) AS share
+FROM edges e LEFT JOIN edges r ON r.src = e.dst AND r.dst = e.src
+GROUP BY e.src
+"""
+
+
 def _ranks_sql(rounds: int) -> str:
     """Unrolled rounds of the PageRank variant, one CTE per round, ending in ``r{rounds}``."""
     parts = [

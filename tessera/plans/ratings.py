@@ -40,6 +40,11 @@ def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.genre_summary(valid_ratings(spark, folder), read_table(spark, folder, "movies"))
 
 
+def ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """``month, n_ratings, avg_rating`` of the valid, timestamped ratings."""
+    return ops.ratings_by_month(valid_ratings(spark, folder))
+
+
 def genre_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """``genre, rating, n``: how the valid ratings of each genre spread over the half stars."""
     return ops.genre_distribution(valid_ratings(spark, folder), read_table(spark, folder, "movies"))
@@ -107,6 +112,11 @@ FROM ({VALID_RATINGS_SQL}) r JOIN genres g ON g.movie_id = r.movie_id
 GROUP BY g.genre
 """
 
+RATINGS_BY_MONTH_SQL = f"""
+SELECT date_trunc('month', rated_at) AS month, count(*)::BIGINT AS n_ratings, avg(rating::DOUBLE) AS avg_rating
+FROM ({VALID_RATINGS_SQL}) WHERE rated_at IS NOT NULL GROUP BY 1
+"""
+
 GENRE_RATING_DISTRIBUTION_SQL = f"""
 WITH genres AS (SELECT DISTINCT movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
                 WHERE genres IS NOT NULL)

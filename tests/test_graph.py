@@ -96,3 +96,9 @@ def test_rank_totals_follow_python(spark):
     for k in range(1, 5):
         ranks = _python_pagerank(edges, k)
         assert totals[k][0] == len(ranks) and totals[k][1] == pytest.approx(sum(ranks.values()), rel=1e-12)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_reciprocity_matches_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_rows_equal(spark_rows(plans.link_reciprocity(spark, path)), duckdb_rows(plans.LINK_RECIPROCITY_SQL, path))

@@ -87,3 +87,9 @@ def test_genre_distribution_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_rows_equal(spark_rows(plans.genre_rating_distribution(spark, path)),
                       duckdb_rows(plans.GENRE_RATING_DISTRIBUTION_SQL, path))
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_ratings_by_month_match_sql(spark, request, folder):
+    path = request.getfixturevalue(folder)
+    assert_rows_equal(spark_rows(plans.ratings_by_month(spark, path)), duckdb_rows(plans.RATINGS_BY_MONTH_SQL, path))
