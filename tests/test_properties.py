@@ -47,3 +47,22 @@ def test_tokens_follow_the_rule(spark, lines):
     got = sorted((r.byte_offset, r.doc, r.pos, r.word) for r in text.tokenize(df).collect())
     want = sorted((off, *t) for path, off, line in rows for t in _tokens_by_rule(path, line))
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd):
+    from tessera.operators import graph, ratings, records
+    from tests.oracle import assert_rows_equal, spark_rows
+
+    def both(build, table):
+        df = spark.read.parquet(f"{odd}/{table}.parquet")
+        return spark_rows(build(df.repartition(1))), spark_rows(build(df.repartition(13)))
+
+    for a, b in [
+        both(lambda d: text.inverted_index(text.tokenize(d)), "text_lines"),
+        both(lambda d: graph.degree_profile(graph.parse_links(d)[0].select("src", "dst").distinct()), "link_lines"),
+        both(lambda d: records.change_outcomes(spark.read.parquet(f"{odd}/books.parquet"), d)
+             .select("change_seq", "op", "outcome"), "book_changes"),
+        both(lambda d: ratings.genre_summary(ratings.split_valid(d)[0], spark.read.parquet(f"{odd}/movies.parquet")),
+             "ratings"),
+    ]:
+        assert_rows_equal(a, b, rel=1e-12)
