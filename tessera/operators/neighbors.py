@@ -2,13 +2,14 @@
 
 Comparing every query with every training row grows with their product.  Instead:
 
-1. Training rows at one coordinate are cut to the ``k`` smallest ids (only those can be among
-   any query's k nearest, since ties go to the smaller id).
-2. The plane is cut into square cells of side ``s`` (from the data's extent and size) and
+1. The plane is cut into square cells of side ``s`` (from the data's extent and size) and
    coarser levels of side ``s * 2**l``; point counts per cell and level are one aggregation.
-3. For each query the finest level whose 3 x 3 block of cells around it holds at least ``k``
+2. For each query the finest level whose 3 x 3 block of cells around it holds at least ``k``
    points is found from those counts.  Every point of that block lies within L1 distance
    ``D = 4 * s * 2**l`` of the query, so the k-th nearest is no farther than ``D``.
+3. Training points outside every probed cell are dropped (a semi-join on the probed cells);
+   the rest are cut to the ``k`` smallest ids per coordinate (only those can be among any
+   query's k nearest, since ties go to the smaller id).
 4. Each query is joined only with the training points of the cells (at that level) that
    intersect the square of half-side ``D`` around it; distances above ``D`` are dropped and the
    ``k`` best by (distance, id) are kept per query.
@@ -24,8 +25,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.runtime import cut_lineage
-
 TARGET_PER_CELL = 4
 
 
@@ -41,22 +40,16 @@ def l1_distance(ax, ay, bx, by):
     return F.abs(ax - bx) + F.abs(ay - by)
 
 
-def _collapse_repeats(train: DataFrame, k: int, key: str) -> DataFrame:
-    """Keep the ``k`` smallest ids per coordinate; the limit is applied map-side before the
-    shuffle, so a coordinate repeated many times never reaches one task whole."""
-    w = Window.partitionBy("x", "y").orderBy(key)
-    return train.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k).drop("__r")
-
-
 def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int = 3, query_key: str = "query_id",
                       key: str = "point_id", label: str = "label") -> DataFrame:
     """``query_key, rank, key, distance, label``: the k nearest training points of each query.
 
     ``queries`` has ``query_key, x, y``; ``train`` has ``key, x, y, label``.  Distance ties go
     to the smaller ``key``.  Fewer than ``k`` rows per query only when the training table has
-    fewer than ``k`` rows.
+    fewer than ``k`` rows.  Training rows outside every probed cell are dropped before any
+    shuffle of training data, so few queries over a large table move little data.
     """
-    train = cut_lineage(_collapse_repeats(train.select(key, "x", "y", label), k, key))
+    train = train.select(key, "x", "y", label)
     q = queries.select(query_key, F.col("x").alias("qx"), F.col("y").alias("qy"))
     ext = train.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1))).first()
     qext = q.agg(F.min("qx"), F.max("qx"), F.min("qy"), F.max("qy")).first()
@@ -73,6 +66,8 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int = 3, query_ke
     def cell(v, origin, level):
         return F.floor((v - F.lit(origin)) / (F.lit(side) * F.pow(F.lit(2.0), level))).cast("long")
 
+    # Cell populations per level: every training row counts (repeated coordinates are real
+    # rows, so the distance bound below holds for them too); combined map-side.
     lv = F.explode(F.array(*[F.lit(lev) for lev in levels])).alias("lv")
     counts = (train.select(lv, "x", "y")
               .select("lv", cell(F.col("x"), x0, F.col("lv")).alias("cx"), cell(F.col("y"), y0, F.col("lv")).alias("cy"))
@@ -101,7 +96,13 @@ def nearest_neighbors(queries: DataFrame, train: DataFrame, k: int = 3, query_ke
     placed = (train.select(key, "x", "y", label, F.explode(F.array(*[F.lit(u) for u in used])).alias("lv"))
               .withColumn("cx", cell(F.col("x"), x0, F.col("lv")))
               .withColumn("cy", cell(F.col("y"), y0, F.col("lv"))))
-    pairs = probes.join(placed, ["lv", "cx", "cy"], "inner").withColumn(
+    probed = probes.select("lv", "cx", "cy").distinct()
+    candidates = placed.join(probed, ["lv", "cx", "cy"], "left_semi")
+    # Only the k smallest ids of one coordinate can be among any query's k nearest; the limit
+    # is applied map-side before the shuffle, so a heavily repeated point never reaches one task.
+    w = Window.partitionBy("lv", "x", "y").orderBy(key)
+    candidates = candidates.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k).drop("__r")
+    pairs = probes.join(candidates, ["lv", "cx", "cy"], "inner").withColumn(
         "distance", l1_distance(F.col("qx"), F.col("qy"), F.col("x"), F.col("y"))).filter(
         F.col("distance") <= F.col("d"))
     order = Window.partitionBy(query_key).orderBy(F.col("distance").asc(), F.col(key).asc())
