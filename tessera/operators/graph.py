@@ -182,3 +182,42 @@ def top_ranked(ranks: DataFrame, n: int = 100) -> DataFrame:
     best = ranks.orderBy(F.col("rank").desc(), F.col("node").asc()).limit(n)
     order = Window.orderBy(F.col("rank").desc(), F.col("node").asc())
     return best.select(F.row_number().over(order).alias("position"), "node", "rank")
+
+
+def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 60) -> DataFrame:
+    """``node, component`` for every node of the undirected ``links``; a component is named by
+    its smallest node.
+
+    Alternates two star steps: each node hands its larger neighbours to its smallest one, then
+    its smaller neighbours.  The links shrink to one star per component in a number of rounds
+    that grows with the logarithm of the longest path.  Every round is written to the shared
+    checkpoint folder.  Minima are combined map-side, and a node with very many links is only
+    ever met through a join, which adaptive execution can split.
+    """
+    def hand_over(pairs: DataFrame, larger: bool) -> DataFrame:
+        """pairs(u, v): u's neighbours v go to u's smallest neighbour (u itself included)."""
+        low = pairs.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        joined = pairs.join(low, "u")
+        moved = joined.filter(F.col("v") > F.col("u")) if larger else joined
+        out = moved.select(F.col("v").alias("u"), F.col("m").alias("v"))
+        if not larger:
+            out = out.unionByName(low.select("u", F.col("m").alias("v")))
+        return out.filter("u <> v").distinct()
+
+    def state(pairs: DataFrame):
+        return tuple(pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+    pairs = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).filter("u <> v").distinct()
+    pairs = cut_lineage(pairs)
+    before = state(pairs)
+    for _ in range(max_rounds):
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        pairs = cut_lineage(hand_over(hand_over(both, True), False))
+        now = state(pairs)
+        if now == before:
+            break
+        before = now
+    else:
+        raise RuntimeError(f"components not found after {max_rounds} rounds")
+    roots = pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
