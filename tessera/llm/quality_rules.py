@@ -33,10 +33,10 @@ def _words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, WHITE, -1))
 
 
-def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Adds ``n_words, word_chars, n_symbols, n_dup_lines`` (long) and the learned measures in
-    the struct ``measures``; a null text counts as empty.  Existing columns of these names are
-    replaced."""
+def measured(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words`` (long) and the
+    learned measures in the struct ``measures``; a null text counts as empty.  Existing columns
+    of these names are replaced."""
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n", -1), lambda x: F.btrim(x, F.lit(" \t\n\x0b\x0c\r")) != "")
     df = docs.withColumn("_words", _words(F.col(text))).withColumn("_lines", lines)
@@ -49,24 +49,27 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "_n_lines": F.size("_lines"),
     })
     one = lambda c: F.greatest(F.col(c), F.lit(1)).cast("double")
-    return df.withColumn("measures", F.struct(
+    df = df.withColumn("measures", F.struct(
         (F.col("n_symbols") / one("n_words")).alias("symbols_per_word"),
         (F.col("_capitals") / one("word_chars")).alias("capital_share"),
         (F.col("word_chars") / one("n_words")).alias("mean_word"),
         (F.col("n_dup_lines") / one("_n_lines")).alias("dup_line_share"),
-    )).drop("_lines", "_capitals", "_n_lines")
+    ))
+    return _with_repeated_words(df).drop("_words", "_lines", "_capitals", "_n_lines")
 
 
-def with_repeated_words(df: DataFrame) -> DataFrame:
+def _with_repeated_words(df: DataFrame) -> DataFrame:
     """Adds ``n_repeat_words``: words inside five-word windows that occur twice or more in the
     text.  Works on the array ``_words`` within each row, without a shuffle.  Most texts repeat
     no window and stop after one distinct count."""
     k = WINDOW
-    last = F.size("_words") - k
-    hashes = F.when(last >= 0, F.transform(
-        F.sequence(F.lit(0), last),
-        lambda i: F.xxhash64(*[F.get(F.col("_words"), i + j) for j in range(k)])))
-    df = df.withColumn("_windows", hashes)
+    both = lambda a, b: F.xxhash64(a, b)
+    df = df.withColumn("_one", F.transform("_words", lambda w: F.xxhash64(w)))
+    df = df.withColumn("_two", F.zip_with("_one", F.expr("slice(_one, 2, size(_one))"), both))
+    df = df.withColumn("_four", F.zip_with("_two", F.expr("slice(_two, 3, size(_two))"), both))
+    # zip_with pads the shorter side, so the last windows would reach past the end.
+    df = df.withColumn("_windows", F.when(F.size("_words") >= k, F.slice(
+        F.zip_with("_four", F.expr("slice(_one, 5, size(_one))"), both), F.lit(1), F.size("_words") - k + 1)))
     df = df.withColumn("_sorted", F.when(
         F.size("_windows") > F.size(F.array_distinct("_windows")),
         F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))))
@@ -77,58 +80,61 @@ def with_repeated_words(df: DataFrame) -> DataFrame:
         F.transform("_at", lambda p, j: F.least(F.lit(k), F.coalesce(F.get(F.col("_at"), j + 1) - p, F.lit(k)))),
         F.lit(0).cast("long"), lambda a, x: a + x)
     return df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop(
-        "_windows", "_sorted", "_at")
+        "_one", "_two", "_four", "_windows", "_sorted", "_at")
 
 
-def learned_fences(docs: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """``lang, source, fence``: the highest accepted value of every learned measure.
+def learned_fences(rows: DataFrame) -> DataFrame:
+    """``_lang, _source, _fence``: the highest accepted value of every learned measure, from
+    measured rows with ``lang`` and ``source``.
 
     The sketches merge map-side, so a source that holds a third of all texts sends one sketch
     per task.  Groups of under ``MIN_GROUP`` texts take the fences of their language.  The
-    result is materialised once, so a recomputed task can't see other fences.
+    result is materialised once, so a recomputed task can't see other fences.  It has one row
+    per (language, source) and is sent to every task only if those are few.
     """
-    m = with_measures(docs.select(F.col(lang).alias("lang"), F.col(source).alias("source"), "text"))
-    m = m.filter(F.col("n_words") >= MIN_WORDS)
-    groups = m.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[
-        F.kll_sketch_agg_double(F.col(f"measures.{c}"), SKETCH_SIZE).alias(c) for c in FENCES])
-    groups = cut_lineage(groups)
-    whole = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(c, SKETCH_SIZE).alias(f"all_{c}") for c in FENCES])
+    m = rows.select("lang", "source", "n_words", "measures").filter(F.col("n_words") >= MIN_WORDS)
+    groups = cut_lineage(m.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[
+        F.kll_sketch_agg_double(F.col(f"measures.{c}"), SKETCH_SIZE).alias(c) for c in FENCES]))
+    whole = groups.groupBy(F.col("lang").alias("_lang")).agg(*[
+        F.kll_merge_agg_double(c, SKETCH_SIZE).alias(f"all_{c}") for c in FENCES])
 
     def fence(c: str) -> Column:
         sketch = F.when(F.col("n") >= MIN_GROUP, F.col(c)).otherwise(F.col(f"all_{c}"))
         q = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
         return (q(0.5) + F.greatest(F.lit(SPREADS) * (q(0.75) - q(0.25)), F.lit(FENCES[c]))).alias(c)
 
-    joined = groups.join(whole.withColumnRenamed("lang", "_lang"), F.col("lang").eqNullSafe(F.col("_lang")))
-    return joined.select("lang", "source", F.struct(*[fence(c) for c in FENCES]).alias("fence"))
+    fences = cut_lineage(groups.join(whole, F.col("lang").eqNullSafe(F.col("_lang"))).select(
+        "_lang", F.col("source").alias("_source"), F.struct(*[fence(c) for c in FENCES]).alias("_fence")))
+    return F.broadcast(fences) if fences.count() <= MAX_BROADCAST_GROUPS else fences
 
 
-def judge(docs: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """``docs`` with ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept``.
+def with_verdicts(rows: DataFrame, fences: DataFrame) -> DataFrame:
+    """Measured ``rows`` with ``base_failed`` and ``kept``.
 
     ``base_failed``: under ten words, or over 20% of the words in repeated windows.  ``kept``:
     not failed, and no learned measure above its group's fence.  Null and empty texts fail the
     word count; null languages and sources form groups of their own; repeated rows are judged
-    alike; an empty table gives an empty table.  Columns of the names above are replaced.
+    alike; an empty table gives an empty table.
     """
-    fences = cut_lineage(learned_fences(docs, lang, source).select(
-        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("fence").alias("_fence")))
-    # One row per (language, source): small as a rule, but sent to every task only if it is.
-    if fences.count() <= MAX_BROADCAST_GROUPS:
-        fences = F.broadcast(fences)
-    m = with_repeated_words(with_measures(docs)).drop("_words")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     within = F.lit(True)
     for c in FENCES:
         within = within & F.coalesce(F.col(f"measures.{c}") <= F.col(f"_fence.{c}"), F.lit(True))
-    return m.join(fences, F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source")), "left") \
-        .withColumn("base_failed", failed).withColumn("kept", ~failed & within) \
-        .drop("_lang", "_source", "_fence", "measures")
+    return rows.join(fences, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left") \
+        .withColumn("base_failed", failed).withColumn("kept", ~failed & within).drop("_lang", "_source", "_fence", "measures")
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """``doc_id``, the measures and the verdicts of ``docs(doc_id, text, lang, source)``.  Reads
+    the texts once: what it measures is kept without them."""
+    rows = cut_lineage(measured(docs.select("doc_id", "text", "lang", "source")).drop("text"))
+    return with_verdicts(rows, learned_fences(rows)).drop("lang", "source")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with the columns they came with."""
-    names = docs.columns
-    inner = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), "lang", "source", "text")
-    return judge(inner).filter("kept").select("_row.*")
+    rows = measured(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "lang", "source", "text"))
+    # A filter on ``kept`` would be pushed below the projections that build the measures and
+    # compute them again for every word; one on a generated column stays above them.
+    good = F.explode_outer(F.array(F.when(F.col("kept"), F.col("_row"))))
+    return with_verdicts(rows, learned_fences(rows)).select(good.alias("_row")).filter("_row is not null").select("_row.*")

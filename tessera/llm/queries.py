@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import quality_rules, simhash_dedup
+from tessera.llm import decontaminate, quality_rules, simhash_dedup, source_mix, token_files
 from tessera.sources.tables import read_table
 
+#: The tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a text.
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
+
+
+def tokenizer_path() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the fixed and the learned quality rules, with their measures."""
@@ -20,3 +30,21 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     groups = simhash_dedup.near_duplicates(read_table(spark, folder, "documents"), shingle=3)
     return simhash_dedup.with_smallest_id(groups).select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item that a document holds, with the place and the similarity."""
+    return decontaminate.matches(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("_row")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document the mix takes, and the target of its source."""
+    return source_mix.mix(read_table(spark, folder, "documents")).select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("passes")).alias("taken"), "source", "passes")
+
+
+def token_files_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the written token files."""
+    rows = token_files.token_table(read_table(spark, folder, "documents"), tokenizer_path(), END_ID)
+    return token_files.with_checksums(rows)

@@ -6,10 +6,12 @@ every other character, Unicode spaces included, belongs to a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -97,3 +99,14 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         out[i:j] = (sums[b] - sums[a]) * _power(_INVERSE, high - low)[a]
         i = j
     return mixed(out)
+
+
+def slices(batch: pa.RecordBatch, text: int, most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` whose texts hold about ``most_bytes``; a longer text is a part alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    ends, start = np.cumsum(sizes), 0
+    while start < len(batch):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
