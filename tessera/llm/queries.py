@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, quality_rules, simhash_dedup, source_mix, token_files
+from tessera.llm import decontaminate, lm_scoring, quality_rules, simhash_dedup, source_mix, token_files
 from tessera.sources.tables import read_table
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a text.
@@ -48,3 +48,10 @@ def token_files_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place, length and checksum in the written token files."""
     rows = token_files.token_table(read_table(spark, folder, "documents"), tokenizer_path(), END_ID)
     return token_files.with_checksums(rows)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probabilities of all documents under a model that one seventh of them is kept from."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(7)) == 2
+    scored = lm_scoring.score(read_table(spark, folder, "documents"), ~held_out)
+    return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
