@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, lm_scoring, quality_rules, simhash_dedup, source_mix, token_files
+from tessera.llm import (decontaminate, license_scan, line_dedup, lm_scoring, quality_rules, simhash_dedup,
+                         source_mix, token_files, url_rules)
 from tessera.sources.tables import read_table
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a text.
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -55,3 +58,18 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(7)) == 2
     scored = lm_scoring.score(read_table(spark, folder, "documents"), ~held_out)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages that an earlier document, or an earlier place, has."""
+    return line_dedup.without_repeats(read_table(spark, folder, "documents")).select("doc_id", "n_rows", "n_removed", "text")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    return url_rules.judge(read_table(spark, folder, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and the licences that the signature rules detect in every document."""
+    return license_scan.scan(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")

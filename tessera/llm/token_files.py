@@ -93,7 +93,9 @@ class Encoder:
         hashes, one, which = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
         if len(self.known) > KNOWN_PIECES:
             self.known, self.first, self.count, self.ids = self.known[:0], self.first[:0], self.count[:0], self.ids[:0]
-        new = ~np.isin(hashes, self.known)
+        place = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[place] != hashes
+        new[place == len(self.known)] = True
         if new.any():
             raw = data.tobytes()
             self._learn(hashes[new], [raw[a:b].decode() for a, b in zip(starts[one[new]].tolist(), ends[one[new]].tolist())])
