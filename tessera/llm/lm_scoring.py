@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tessera.llm.text_batches import mixed, slices, span_hashes, words_of
 from tessera.runtime import fresh_path
 
-CHUNK_BYTES = 12_000_000
+CHUNK_BYTES = 7_000_000
 #: One training text in so many is held out to learn the weights.
 HELD_SHARE = 10
 EM_ROUNDS = 60
@@ -119,25 +119,22 @@ def _answer(table: pa.Table) -> pa.Table:
 
 
 class _Chunk:
-    """A chunk's tokens with the counts that came back for them."""
+    """A chunk's tokens and the counts that came back for them."""
 
-    def __init__(self, blocks: pa.Table, counts: pa.Table, starts: int, held_starts: int):
+    def __init__(self, blocks: pa.Table, counts: pa.Table):
         self.rows = _unpacked(blocks)
         token, pair, self.number = _ngrams(self.rows.column("text"))
-        _, which = np.unique(np.concatenate((token, pair)), return_inverse=True)
-        counts = counts.sort_by("shard")
-        joined = lambda name: np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in counts.column(name)])
-        first = np.flatnonzero(np.diff(self.number, prepend=-1))
-        n = len(token)
+        self.n = len(token)
+        self.which = np.unique(np.concatenate((token, pair)), return_inverse=True)[1].astype(np.int32)
+        self.counts = counts.sort_by("shard")
 
-        def spread(name: str, at_start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            found = joined(name)[which]
-            context = np.empty(n, dtype=np.int64)
-            context[1:] = found[:n - 1]
-            context[first] = at_start
-            return found[:n], found[n:], context
-
-        self.trained, self.held = spread("trained", starts), spread("held", held_starts)
+    def spread(self, name: str, starts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts of every token, of the pair it ends, and of the token before it."""
+        found = np.concatenate([np.frombuffer(x.as_py(), dtype=np.int64) for x in self.counts.column(name)])[self.which]
+        context = np.empty(self.n, dtype=np.int64)
+        context[1:] = found[:self.n - 1]
+        context[np.flatnonzero(np.diff(self.number, prepend=-1))] = starts
+        return found[:self.n], found[self.n:], context
 
 
 def _estimates(one: np.ndarray, two: np.ndarray, context: np.ndarray, tokens: int, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -203,8 +200,9 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     words, tokens, held_tokens = (x or 0 for x in counts.agg(F.sum("words"), F.sum("tokens"), F.sum("held_tokens")).first())
 
     def tally(blocks: pa.Table, found: pa.Table) -> pa.Table:
-        c = _Chunk(blocks, found, starts, held_starts)
-        bucket, p = _estimates(*(a - b for a, b in zip(c.trained, c.held)), tokens - held_tokens, words)
+        c = _Chunk(blocks, found)
+        kept = (a - b for a, b in zip(c.spread("trained", starts), c.spread("held", held_starts)))
+        bucket, p = _estimates(*kept, tokens - held_tokens, words)
         with np.errstate(divide="ignore"):
             one, two = (np.where(x > 0, np.round(np.log2(x / p[0]) * RATIO_STEPS), np.nan) for x in p[1:])
         cells = pd.DataFrame({"bucket": bucket, "one": one, "two": two}).groupby(["bucket", "one", "two"], dropna=False).size()
@@ -217,17 +215,17 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     weights = fit_weights(cells.groupBy("bucket", "one", "two").agg(F.sum("n").alias("n")).toPandas())
 
     def judge(blocks: pa.Table, found: pa.Table) -> pa.Table:
-        c = _Chunk(blocks, found, starts, held_starts)
-        bucket, p = _estimates(*c.trained, tokens, words)
+        c = _Chunk(blocks, found)
+        one, two, context = c.spread("trained", starts)
+        bucket, p = _estimates(one, two, context, tokens, words)
         total = lambda x: np.bincount(c.number, weights=x, minlength=len(c.rows))
-        one = c.trained[0]
         return pa.table({
             "doc_id": c.rows.column("doc_id"), "trained": pa.array(c.rows.column("role").to_numpy() > 0),
             "n_tokens": pa.array(np.bincount(c.number, minlength=len(c.rows))), "n_known": pa.array(total(one > 0).astype(np.int64)),
             "train_tokens": pa.array(np.full(len(c.rows), tokens, dtype=np.int64)),
             "base_score": pa.array(total(np.log10((one + 1) / (tokens + words + 1)))),
-            "score": pa.array(total(np.log10((weights[bucket].T * p).sum(axis=0))))})
+            "score": pa.array(total(np.log10(np.einsum("ij,ji->i", weights[bucket], p))))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return _packed(rows).groupBy("chunk").cogroup(sent.select("chunk", "shard", "trained", F.col("trained").alias("held")).groupBy("chunk")) \
+    return _packed(rows).groupBy("chunk").cogroup(sent.drop("held").groupBy("chunk")) \
         .applyInArrow(judge, f"doc_id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
