@@ -52,6 +52,9 @@ CC_TERMS = {"by nc nd": "noncommercial no ?deriv[a-z]*", "by nc sa": "noncommerc
             "by nd": "no ?deriv[a-z]*", "by sa": "share ?alike", "by": ""}
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
+#: Every phrase and every rule needs one of these, or "cc by".
+ROOTS = ("licen", "gpl", "bsd", "creative", "domain", "rights", "cc0")
+
 GRANT = "(?:licensed|released|distributed|available|published|covered) under (?:the )?(?:terms of )?(?:the )?"
 
 
@@ -118,10 +121,13 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     table = rules()
     body = F.coalesce(F.col(text), F.lit(""))
-    keywords = "|".join(sorted({k.replace(" ", f"[{BREAK}]+") for _, k, _, _ in table} | {"licen[cs]e"}))
     lower = F.translate(F.regexp_replace(body, f"[{BREAK}]+", " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    df = docs.withColumn("n_words", F.regexp_count(body, F.lit(f"[^{BREAK}]+")).cast("long"))
-    df = df.withColumn("_words", F.when(body.rlike(f"(?i){keywords}"), F.concat(F.lit(" "), F.btrim(lower), F.lit(" "))))
+    df = docs.withColumn("n_words", F.size(F.filter(F.split(body, f"[{BREAK}]+", -1), lambda w: w != "")).cast("long"))
+    df = df.withColumn("_lower", F.lower(body))
+    worth = F.col("_lower").rlike(f"cc[{BREAK}]+by")
+    for root in ROOTS:
+        worth = worth | F.col("_lower").contains(root)
+    df = df.withColumn("_words", F.when(worth, F.concat(F.lit(" "), F.btrim(lower), F.lit(" "))))
 
     base = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(label).alias("label")) for p, label in PHRASES.items()])
     df = df.withColumn("_base", F.flatten(F.transform(base, lambda b: F.transform(
@@ -144,4 +150,4 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
         "base_labels": joined(labels("_base")),
         "labels": joined(F.concat(labels("_base"), labels("_found"))),
         "score": F.coalesce(F.array_max(F.transform("_found", lambda x: x["sure"])), F.lit(0.0)),
-    }).drop("_words", "_base", "_tried", "_found")
+    }).drop("_lower", "_words", "_base", "_tried", "_found")

@@ -23,7 +23,8 @@ from tessera.runtime import fresh_path
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_PIECES = 1_500_000
+KNOWN_PIECES = 1_000_000
+LINE_PIECES = 200
 
 _letter = np.zeros(256, dtype=bool)
 _letter[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -73,10 +74,16 @@ class Encoder:
         return data, all_starts, all_ends, text[word]
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        count = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
+        """Encode new pieces, many to a line, and tell their ids apart by where they start."""
+        count, ids = np.zeros(len(pieces), dtype=np.int64), []
+        lines = [pieces[i:i + LINE_PIECES] for i in range(0, len(pieces), LINE_PIECES)]
+        for i, (line, e) in enumerate(zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False))):
+            starts = np.cumsum(np.fromiter(map(len, line), dtype=np.int64, count=len(line)) + 1)
+            at = np.fromiter((a for a, _ in e.offsets), dtype=np.int64, count=len(e.ids))
+            count[i * LINE_PIECES:i * LINE_PIECES + len(line)] = np.bincount(np.searchsorted(starts, at, side="right"), minlength=len(line))
+            ids.append(np.array(e.ids, dtype=np.int32))
         first = len(self.ids) + np.cumsum(count) - count
-        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), dtype=np.int32, count=int(count.sum()))))
+        self.ids = np.concatenate((self.ids, *ids))
         known = np.concatenate((self.known, hashes))
         order = np.argsort(known)
         self.known = known[order]
