@@ -160,7 +160,7 @@ def fit_weights(cells: pd.DataFrame) -> np.ndarray:
     for _ in range(EM_ROUNDS):
         part = weights[bucket].T * p
         part *= n / part.sum(axis=0)
-        share = np.stack([np.bincount(bucket, weights=x, minlength=64) for x in part], axis=1)
+        share = np.stack([np.bincount(bucket, weights=x, minlength=64) for x in part], axis=1).astype(np.float64)
         # One token's worth of the average keeps buckets without held-out tokens usable.
         share += (share.sum(axis=0) + 1) / (share.sum() + 3)
         share[0, 2] = 0
