@@ -6,6 +6,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether the whole text is a single JSON value.
+
+    Parsers stop at the end of the first value, so text after it shows only when the value
+    stands inside an object and is counted inside an array.  An object that repeats a key is no
+    value unless the session sets spark.sql.variant.allowDuplicateKeys.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) == 1
+    return F.coalesce(inside & single, F.lit(False))
+
+
 def payload_reason(payload: str | Column, required: list[str]) -> Column:
     """Null when ``payload`` is a JSON object holding every ``required`` key (values may be
     null); 'malformed' when it is not a JSON object; 'missing_field' otherwise.  Key names
@@ -15,7 +27,7 @@ def payload_reason(payload: str | Column, required: list[str]) -> Column:
     has_all = F.lit(True)
     for k in required:
         has_all = has_all & F.array_contains(keys, F.lit(k))
-    return F.when(keys.isNull(), F.lit("malformed")).when(~has_all, F.lit("missing_field"))
+    return F.when(keys.isNull() | ~is_one_json_value(p), F.lit("malformed")).when(~has_all, F.lit("missing_field"))
 
 
 def decode_fields(payload: str | Column, fields: list[str]) -> Column:

@@ -83,16 +83,18 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def classification_report(scored: DataFrame, label: str, prediction: str) -> DataFrame:
+def classification_report(scored: DataFrame, label: str, prediction: str, classes: tuple = (0, 1)) -> DataFrame:
     """``row, precision, recall, f1, support``: per class, macro and weighted means, accuracy.
 
+    ``classes`` get a row each even if no row has them.
+
     Everything is derived from the confusion counts (one row per (label, prediction) pair),
     so the rows themselves are touched by a single aggregation.  A ratio with a zero
     denominator is 0.
     """
     spark = scored.sparkSession
     confusion = scored.groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).count().collect()
-    classes = sorted({r.y for r in confusion} | {r.p for r in confusion})
+    classes = sorted(set(classes) | {r.y for r in confusion} | {r.p for r in confusion})
     total = sum(r["count"] for r in confusion)
 
     def ratio(a, b):

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.records import is_one_json_value
+
 
 def unfence(text: str | Column) -> Column:
     """Trim whitespace; when the text starts with ```, drop its first and last lines."""
@@ -37,7 +39,7 @@ def parse_replies(replies: DataFrame, key: str = "reply_id", text: str = "reply_
     parsed = parsed.withColumn("__t", unfence("__t")).withColumn("__v", F.expr("try_parse_json(__t)"))
     is_array = _type_of("__v").startswith("ARRAY")
     tagged = parsed.withColumn(
-        "reason", F.when(F.col("__raw").isNull(), "null").when(~F.coalesce(is_array, F.lit(False)), "not_json_array"))
+        "reason", F.when(F.col("__raw").isNull(), "null").when(~(F.coalesce(is_array, F.lit(False)) & is_one_json_value(F.col("__t"))), "not_json_array"))
     rejected = tagged.filter(F.col("reason").isNotNull()).select(key, "reason")
     elems = tagged.filter(F.col("reason").isNull()).select(
         key, F.posexplode(F.expr("try_variant_get(__v, '$', 'array<variant>')")).alias("pos", "__e"))

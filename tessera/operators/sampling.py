@@ -45,6 +45,8 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
     u = unit_hash(seed, key)
     scored = cut_lineage(df.withColumn("__u", u).withColumn("__b", F.floor(F.col("__u") * buckets).cast("int")))
     sizes = scored.groupBy(label, "__b").count().collect()
+    if not sizes:
+        return scored.withColumn(split, F.lit(None).cast("string")).drop("__u", "__b")
     per_class: dict = {}
     for row in sizes:
         per_class.setdefault(row[0], {})[row[1]] = row[2]

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 LINE_SEP = "\n"
 
 
+def _file_path() -> Column:
+    """The scanned file's path as it is named; the scan reports it URL-encoded, '+' excepted."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` with its full file path.
 
@@ -21,7 +26,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("lineSep", LINE_SEP)
         .option("recursiveFileLookup", "true")
         .text(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+        .select(_file_path(), F.col("value").alias("line"))
     )
 
 
@@ -88,7 +93,7 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
     previous split's last line, and each line takes its UTF-8 bytes plus one newline.
     """
     raw = (spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(path)
-           .select(F.col("_metadata.file_path").alias("file_path"),
+           .select(_file_path(),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.col("value").alias("line"))
            .withColumn("size", (F.octet_length("line") + 1).cast("long")))

@@ -63,3 +63,16 @@ def test_matches_plain_python(spark, request, folder):
             expect += parsed
     assert_rows_equal(spark_rows(plans.recipe_replies_parse_job(spark, path)), expect)
     assert {r.reply_id for r in plans.rejected_replies(spark, path).collect()} == invalid
+
+
+def test_text_around_one_json_value_is_rejected(spark):
+    """The texts are deliberately broken for the test."""
+    from pyspark.sql import functions as F
+
+    from tessera.functions.records import is_one_json_value, payload_reason
+
+    bad = ['[{"a":1}] Enjoy your meal!', '{"a":1}}', '{"a":1} {"b":2}', "{'a':1}", '{"a":"x\ny"}', '{"a":', ""]
+    good = ['{"a":1}', ' [1, 2] ', '{"a":{"b":[]}}']
+    table = spark.createDataFrame([(x, x in good) for x in bad + good], "t string, ok boolean")
+    assert table.filter(is_one_json_value(F.col("t")) != F.col("ok")).count() == 0
+    assert table.filter(payload_reason("t", []).isNull()).count() == 2

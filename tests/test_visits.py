@@ -131,3 +131,14 @@ def test_coefficients_and_errors_match_numpy_on_tables(spark, request, folder):
     worst = plans.conversion_worst_errors(spark, path, model).orderBy("position").collect()
     assert [r.visit_id for r in worst] == [int(ids[i]) for i in order]
     assert np.allclose([r.error for r in worst], err[order], atol=1e-6)
+
+
+def test_absent_classes_and_empty_tables(spark):
+    from tessera.operators.classify import classification_report
+    from tessera.operators.sampling import stratified_split
+
+    rows = {r["row"]: r for r in classification_report(spark.createDataFrame([(0, 0)], "y int, p int"), "y", "p").collect()}
+    assert (rows["1"]["precision"], rows["1"]["support"]) == (0.0, 0)
+    empty = spark.createDataFrame([], "id long, y int")
+    assert stratified_split(empty, "y", "id").columns == ["id", "y", "split"]
+    assert stratified_split(empty, "y", "id").count() == 0
