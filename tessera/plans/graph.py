@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import graph as ops
 from tessera.sources.tables import read_table
@@ -140,3 +141,13 @@ PAGERANK_MASS_LEAK_SQL = _ranks_sql(10) + "\n" + "\nUNION ALL\n".join(
     f"SELECT CAST({i} AS INTEGER) AS round, count(*)::BIGINT AS n_nodes, coalesce(sum(rank), 0.0) AS total_rank FROM r{i}"
     for i in range(11)
 )
+
+
+def link_islands(spark: SparkSession, folder: str) -> DataFrame:
+    """``node, island, n_pages``: pages joined by links in either direction, named by the
+    smallest page of their island."""
+    edges = _edges(spark, folder)
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    placed = nodes.join(ops.connected_components(edges, "src", "dst"), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("island"))
+    return placed.join(placed.groupBy("island").agg(F.count(F.lit(1)).alias("n_pages")), "island").select("node", "island", "n_pages")

@@ -53,10 +53,15 @@ def _read_partials(spark: SparkSession, out: str, name: str, schema: str) -> Dat
 COMPACT_EVERY = 50
 
 
-def _state(spark: SparkSession, out: str, columns: str, merge) -> DataFrame:
-    """Merged state: the newest ``base/upto=<id>`` plus the partials of later batches."""
+def _state(spark: SparkSession, out: str, columns: str, merge, before: int | None = None) -> DataFrame:
+    """Merged state: the newest ``base/upto=<id>`` plus the partials of later batches.
+
+    With ``before``, only bases of earlier batches count: a replayed batch must not trust the
+    base that it may have left half-written."""
     partials = _read_partials(spark, out, "partials", f"{columns}, batch_id long")
     bases = _read_partials(spark, out, "base", f"{columns}, upto long")
+    if before is not None:
+        bases = bases.filter(F.col("upto") < before)
     upto = bases.agg(F.max("upto")).first()[0]
     if upto is None:
         return merge(partials.drop("batch_id"))
@@ -71,7 +76,7 @@ def _add_partial(spark: SparkSession, part: DataFrame, out: str, batch_id: int,
     writes overwrite their own batch-named folder, so a replayed batch rewrites the same data."""
     _write_partial(part, out, "partials", batch_id)
     if every and (batch_id + 1) % every == 0:
-        _state(spark, out, columns, merge).write.mode("overwrite").parquet(f"{out}/base/upto={batch_id}")
+        _state(spark, out, columns, merge, before=batch_id).write.mode("overwrite").parquet(f"{out}/base/upto={batch_id}")
 
 
 def _sum_counts(rows: DataFrame) -> DataFrame:
@@ -161,17 +166,24 @@ def change_log_stream(spark: SparkSession, base: DataFrame, source: str, schema,
                       max_files: int | None = None) -> DataFrame:
     """Keep a record table current under streamed ordered changes.
 
-    Each micro-batch applies its new changes (sequence numbers above the last applied one, so
-    replayed copies count once) to the previous snapshot and writes ``snapshot-<batch id>``; a
-    replayed micro-batch rebuilds the same snapshot from the same predecessor.  Returns the
-    newest snapshot.
+    Each micro-batch stores the changes that no earlier one held, applies them to the previous
+    snapshot and writes ``snapshot-<batch id>``; a replayed micro-batch rebuilds the same
+    snapshot from the same predecessor.  If a change arrives after a later one was applied, all
+    stored changes are applied to ``base`` again, in their order.  Returns the newest snapshot.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         path, last_seq = _latest_snapshot(spark, out, batch_id)
         current = spark.read.parquet(path) if path else base.withColumn("inserted_by", F.lit(None).cast("long"))
-        fresh = batch.filter(F.col("change_seq") > F.lit(last_seq))
-        new_seq = fresh.agg(F.max("change_seq")).first()[0]
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
+        seen = _read_partials(spark, out, "changes", f"{columns}, micro_batch long").filter(F.col("micro_batch") < batch_id)
+        fresh = batch.join(seen.select("change_seq"), "change_seq", "left_anti").select(*batch.columns)
+        fresh.write.mode("overwrite").parquet(f"{out}/changes/micro_batch={batch_id}")
+        fresh = spark.read.schema(batch.schema).parquet(f"{out}/changes/micro_batch={batch_id}")
+        first_seq, new_seq = fresh.agg(F.min("change_seq"), F.max("change_seq")).first()
+        if first_seq is not None and first_seq < last_seq:
+            path, current = None, base.withColumn("inserted_by", F.lit(None).cast("long"))
+            fresh, new_seq = seen.select(*batch.columns).unionByName(fresh), max(last_seq, new_seq)
         table, _ = records.apply_changes(current.drop("inserted_by"), fresh)
         if path:
             kept = current.select("book_id", "inserted_by").filter(F.col("inserted_by").isNotNull())

@@ -102,3 +102,11 @@ def test_rank_totals_follow_python(spark):
 def test_reciprocity_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_rows_equal(spark_rows(plans.link_reciprocity(spark, path)), duckdb_rows(plans.LINK_RECIPROCITY_SQL, path))
+
+
+def test_components_of_a_long_chain_and_loose_pairs(spark):
+    from tessera.operators.graph import connected_components
+
+    links = [(f"n{i:03}", f"n{i + 1:03}") for i in range(60)] + [("z2", "z1"), ("z1", "z1"), ("y", "y")]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a string, b string")).collect()}
+    assert got == {f"n{i:03}": "n000" for i in range(61)} | {"z1": "z1", "z2": "z1"}

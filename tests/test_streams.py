@@ -118,3 +118,24 @@ def test_compaction_keeps_answers(spark, sf, tmp_path):
         "upto=1", "upto=3"]
     assert_rows_equal(spark_rows(wc), spark_rows(text.word_count_job(spark, sf)))
     assert_rows_equal(spark_rows(ix), spark_rows(text.inverted_index_job(spark, sf)))
+
+
+def test_late_changes_are_applied_in_their_order(spark, tiny, tmp_path):
+    changes = spark.read.parquet(f"{tiny}/book_changes.parquet")
+    low, high = (changes.agg(f("change_seq")).first()[0] for f in (F.min, F.max))
+    inbox, out = tmp_path / "in", str(tmp_path / "out")
+    for i in (2, 0, 1):
+        part = (F.col("change_seq") - low) * 3 / (high - low + 1)
+        changes.filter(F.floor(part) == i).coalesce(1).write.parquet(str(inbox / f"part{i}"))
+        got = incremental.change_log_stream(spark, books.books(spark, tiny), f"{inbox}/*/*.parquet", changes.schema, out)
+    assert_rows_equal(spark_rows(got), spark_rows(books.book_changes_apply_job(spark, tiny, str(tmp_path / "batch"))))
+
+
+def test_replayed_batch_ignores_its_own_half_written_base(spark, tmp_path):
+    out, columns = str(tmp_path / "out"), "word string, n long"
+    part = lambda *rows: spark.createDataFrame(rows, columns)
+    incremental._add_partial(spark, part(("a", 1), ("b", 1)), out, 0, columns, incremental._sum_counts, 2)
+    part(("a", 1)).write.parquet(f"{out}/base/upto=1")
+    incremental._add_partial(spark, part(("a", 5)), out, 1, columns, incremental._sum_counts, 2)
+    state = incremental._state(spark, out, columns, incremental._sum_counts)
+    assert {tuple(r) for r in state.collect()} == {("a", 6), ("b", 1)}
