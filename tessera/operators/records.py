@@ -1,22 +1,21 @@
 """Keyed record tables changed by ordered requests: insert, update, delete, delete-all.
 
 A request stream is applied as a set of per-key aggregates rather than replayed one change at a
-time.  Because new records get fresh ids, updates and deletes can only reach records of the
-starting snapshot, and for each such record the outcome of every change follows from the first
-delete aimed at it:
+time.  A record exists from the start or from the insert that made it, and the outcome of every
+change follows from the first delete aimed at it while it exists:
 
 * an update is 'updated' if the record exists and no earlier delete removed it, else
   'not_found'; an update with a bad payload is 'invalid' and does nothing;
 * the first delete of an existing record is 'deleted'; any other delete is 'not_found';
 * a surviving record takes the fields of its last applied update (explicit nulls overwrite).
 
-Everything is one shuffle by record id with map-side partial aggregates, so a record hit by a
-large share of all changes is not a hot reducer.
+Requests are joined on the record they concern.  An insert concerns its own new record, so
+inserts spread over all tasks although they name no id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.records import decode_fields, payload_reason
@@ -69,40 +68,43 @@ def duplicates(table: DataFrame, fields: list[str] = FIELDS, key: str = KEY) ->
 def change_outcomes(table: DataFrame, changes: DataFrame, key: str = KEY,
                     fields: list[str] = FIELDS) -> DataFrame:
     """Every distinct change with ``op``, ``valid``, ``reason``, fields and its ``outcome``."""
-    ch = decode_payloads(distinct_changes(changes), fields)
     is_upd, is_del, is_ins = (F.col("op") == "update"), (F.col("op") == "delete"), (F.col("op") == "insert")
-    known = table.select(key).withColumn("__known", F.lit(True))
-    ch = ch.join(known, key, "left").withColumn("__known", F.coalesce("__known", F.lit(False)))
-    first_delete = (ch.filter(is_del & F.col("__known")).groupBy(key)
-                    .agg(F.min("change_seq").alias("__del_seq")))
-    ch = ch.join(first_delete, key, "left")
-    alive = F.col("__known") & (F.col("__del_seq").isNull() | (F.col("change_seq") < F.col("__del_seq")))
+    own_id = new_record_id("change_seq")
+    ch = decode_payloads(distinct_changes(changes), fields).withColumn(
+        "__id", F.when(is_upd | is_del, F.coalesce(F.col(key), own_id)).otherwise(own_id))
+    inserted = ch.filter(is_ins & F.col("valid")).select("__id", F.col("change_seq").alias("__born"))
+    start = table.select(F.col(key).alias("__id"), F.lit(-2**63).cast("long").alias("__born"))
+    ch = ch.join(start.unionByName(inserted), "__id", "left")
+    exists = F.col(key).isNotNull() & (F.col("__born") < F.col("change_seq"))
+    first_delete = ch.filter(is_del & exists).groupBy("__id").agg(F.min("change_seq").alias("__del_seq"))
+    ch = ch.join(first_delete, "__id", "left")
+    alive = exists & (F.col("__del_seq").isNull() | (F.col("change_seq") < F.col("__del_seq")))
     outcome = (
         F.when(is_ins, F.when(F.col("valid"), "inserted").otherwise("invalid"))
         .when(is_upd, F.when(~F.col("valid"), "invalid").when(alive, "updated").otherwise("not_found"))
-        .when(is_del, F.when(F.col("__known") & (F.col("change_seq") == F.col("__del_seq")), "deleted")
+        .when(is_del, F.when(exists & (F.col("change_seq") == F.col("__del_seq")), "deleted")
               .otherwise("not_found"))
         .otherwise("invalid")
     )
     reason = F.when(~(is_ins | is_upd | is_del), F.lit("unknown_op")).when(is_ins | is_upd, F.col("reason"))
-    return ch.withColumn("outcome", outcome).withColumn("reason", reason).drop("__known", "__del_seq")
+    return ch.withColumn("outcome", outcome).withColumn("reason", reason).drop("__id", "__born", "__del_seq")
 
 
 def apply_outcomes(table: DataFrame, outcomes: DataFrame, key: str = KEY,
                    fields: list[str] = FIELDS) -> DataFrame:
-    """The table after the changes: surviving records with their last update, then new
-    records.  ``inserted_by`` is the inserting change's sequence number, null for old ones."""
-    deleted = outcomes.filter(F.col("outcome") == "deleted").select(key)
-    last = (outcomes.filter(F.col("outcome") == "updated").groupBy(key)
-            .agg(F.max_by(F.struct(*fields), F.col("change_seq")).alias("__new")))
-    kept = table.join(deleted, key, "left_anti").join(last, key, "left")
-    matched = F.col("__new").isNotNull()
-    survivors = kept.select(
-        key, *[F.when(matched, F.col("__new")[f]).otherwise(F.col(f)).alias(f) for f in fields],
-        F.lit(None).cast("long").alias("inserted_by"))
+    """The table after the changes: surviving records, old and new, with their last update.
+    ``inserted_by`` is the inserting change's sequence number, null for old ones."""
     inserted = outcomes.filter(F.col("outcome") == "inserted").select(
         new_record_id("change_seq").alias(key), *fields, F.col("change_seq").alias("inserted_by"))
-    return survivors.unionByName(inserted)
+    records = table.select(key, *fields, F.lit(None).cast("long").alias("inserted_by")).unionByName(inserted)
+    updated = F.col("outcome") == "updated"
+    fate = (outcomes.filter(F.col("outcome").isin("updated", "deleted")).groupBy(key)
+            .agg(F.max_by(F.when(updated, F.struct(*fields)), F.when(updated, F.col("change_seq"))).alias("__new"),
+                 F.bool_or(~updated).alias("__gone")))
+    matched = F.col("__new").isNotNull()
+    return (records.join(fate, key, "left").filter(~F.coalesce("__gone", F.lit(False)))
+            .select(key, *[F.when(matched, F.col("__new")[f]).otherwise(F.col(f)).alias(f) for f in fields],
+                    "inserted_by"))
 
 
 def apply_changes(table: DataFrame, changes: DataFrame, key: str = KEY,
@@ -150,3 +152,55 @@ def apply_deletes(table: DataFrame, changes: DataFrame, key: str = KEY) -> tuple
         F.when(F.col("change_seq") == F.col("__first"), "deleted").otherwise("not_found").alias("outcome"))
     remaining = table.join(first.select(key), key, "left_anti")
     return remaining, outcomes
+
+
+def version_history(table: DataFrame, changes: DataFrame, key: str = KEY, fields: list[str] = FIELDS,
+                    block: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """``(versions, outcomes)``: every state that the records of ``table`` went through.
+
+    A version has its number ``version`` from 0, the ``fields``, and the changes ``from_seq`` and
+    ``to_seq`` that started and ended it (null at the start and for the current one).  Records
+    inserted by the log are no part of it.  Versions are numbered within blocks of ``block``
+    sequence numbers and shifted by the count of earlier blocks, so no task has to order all the
+    changes of a record that changes very often.
+    """
+    requests = changes.filter(F.lower("op").isin("update", "delete"))
+    outcomes = change_outcomes(table, requests, key, fields)
+    events = (outcomes.filter(F.col("outcome").isin("updated", "deleted"))
+              .select(key, "change_seq", "outcome", *fields,
+                      F.floor(F.col("change_seq") / block).alias("__block")))
+    earlier = Window.partitionBy(key).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    per_block = (events.groupBy(key, "__block")
+                 .agg(F.count(F.lit(1)).alias("__n"), F.min("change_seq").alias("__first"))
+                 .select(key, "__block", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
+                         F.lead("__first").over(Window.partitionBy(key).orderBy("__block")).alias("__next")))
+    within = Window.partitionBy(key, "__block").orderBy("change_seq")
+    later = (events.withColumn("__nth", F.row_number().over(within))
+             .withColumn("__following", F.lead("change_seq").over(within))
+             .join(per_block, [key, "__block"])
+             .filter(F.col("outcome") == "updated")
+             .select(key, (F.col("__before") + F.col("__nth")).cast("int").alias("version"), *fields,
+                     F.col("change_seq").alias("from_seq"),
+                     F.coalesce("__following", "__next").alias("to_seq")))
+    first_change = events.groupBy(key).agg(F.min("change_seq").alias("to_seq"))
+    first = table.select(key, *fields).join(first_change, key, "left").select(
+        key, F.lit(0).alias("version"), *fields, F.lit(None).cast("long").alias("from_seq"), "to_seq")
+    return first.unionByName(later), outcomes
+
+
+def invalid_isbns(table: DataFrame, key: str = KEY, isbn: str = "isbn") -> DataFrame:
+    """``key, isbn, reason`` of the records whose ISBN, hyphens aside, is neither a valid ISBN-10
+    nor a valid ISBN-13: 'missing', 'checksum' (right form, wrong sum) or 'malformed'."""
+    digits = F.replace(F.col(isbn), F.lit("-"), F.lit(""))
+
+    def weighted(weights: list[int]) -> F.Column:
+        terms = [F.lit(w) * F.when(F.upper(F.substring(digits, i, 1)) == "X", 10)
+                 .otherwise(F.substring(digits, i, 1).try_cast("int")) for i, w in enumerate(weights, start=1)]
+        return sum(terms[1:], terms[0])
+
+    ten, thirteen = digits.rlike(r"\A[0-9]{9}[0-9Xx]\z"), digits.rlike(r"\A97[89][0-9]{10}\z")
+    fails = (F.when(ten, weighted(list(range(10, 0, -1))) % 11 != 0)
+             .when(thirteen, weighted([1, 3] * 6 + [1]) % 10 != 0))
+    reason = (F.when(F.col(isbn).isNull(), "missing").when(fails, "checksum")
+              .when(~(ten | thirteen), "malformed"))
+    return table.select(key, isbn, reason.alias("reason")).filter(F.col("reason").isNotNull())

@@ -125,16 +125,35 @@ def book_changes_apply_job(spark: SparkSession, folder: str, out: str | None = N
     under ``out``; returns the new snapshot as written."""
     root = (out or fresh_path(spark, "books")).rstrip("/")
     ch = changes(spark, folder)
-    new_table, outcomes = ops.apply_changes(books(spark, folder), ch)
-    outcomes = outcomes.select("change_seq", "batch_id", "op", "book_id", "outcome", "reason")
+    outcomes = ops.change_outcomes(books(spark, folder), ch)
+    outcomes = outcomes.select("change_seq", "batch_id", "op", "book_id", "outcome", "reason", *ops.FIELDS)
     outcomes.write.mode("errorifexists").parquet(f"{root}/outcomes")
     done = spark.read.parquet(f"{root}/outcomes")
     done.filter(F.col("outcome") == "invalid").write.mode("errorifexists").parquet(f"{root}/invalid")
     last_batch = done.agg(F.max("batch_id")).first()[0] or 0
-    path = write_snapshot(new_table, root, last_batch)
+    path = write_snapshot(ops.apply_outcomes(books(spark, folder), done), root, last_batch)
     return spark.read.parquet(path)
 
 
+def book_history_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of every book of the snapshot, with the changes that started and ended it.
+
+    Writes ``history``, ``not_found`` (updates and deletes that met no book) and ``invalid``
+    (updates with a bad payload) under ``out`` and returns the history as written."""
+    root = (out or fresh_path(spark, "book-history")).rstrip("/")
+    history, outcomes = ops.version_history(books(spark, folder), changes(spark, folder))
+    history.write.mode("errorifexists").parquet(f"{root}/history")
+    unmatched = outcomes.select("change_seq", "op", "book_id", "outcome", "reason")
+    for outcome in ("not_found", "invalid"):
+        unmatched.filter(F.col("outcome") == outcome).write.mode("errorifexists").parquet(f"{root}/{outcome}")
+    return spark.read.parquet(f"{root}/history")
+
+
+def book_isbn_check(spark: SparkSession, folder: str) -> DataFrame:
+    """``book_id, isbn, reason`` of the books without a valid ISBN: missing, checksum or malformed."""
+    return ops.invalid_isbns(books(spark, folder))
+
+
 _CHANGES_SQL = """
 SELECT DISTINCT change_seq, batch_id, lower(op) AS op, book_id, payload FROM book_changes
 """
@@ -202,7 +221,10 @@ WHERE p.op = 'update' AND p.valid AND b.book_id IS NULL
 
 _OUTCOMES_SQL = f"""
 WITH p AS ({PAYLOADS_SQL_BODY}),
-k AS (SELECT p.*, b.book_id IS NOT NULL AS known FROM p LEFT JOIN books b ON b.book_id = p.book_id),
+b AS (SELECT book_id, -1 AS born FROM books UNION ALL
+      SELECT substr(sha256('insert:' || CAST(change_seq AS VARCHAR)), 1, 24), change_seq FROM p
+      WHERE op = 'insert' AND valid),
+k AS (SELECT p.*, coalesce(b.born < p.change_seq, false) AS known FROM p LEFT JOIN b ON b.book_id = p.book_id),
 fd AS (SELECT book_id, min(change_seq) AS del_seq FROM k WHERE op = 'delete' AND known GROUP BY book_id)
 SELECT k.*, CASE
     WHEN op = 'insert' THEN CASE WHEN valid THEN 'inserted' ELSE 'invalid' END
@@ -221,15 +243,40 @@ BOOK_CHANGE_BATCHES_SQL = f"SELECT batch_id, outcome, count(*)::BIGINT AS n FROM
 BOOK_SNAPSHOT_AFTER_CHANGES_SQL = f"""
 WITH o AS ({_OUTCOMES_SQL}),
 last AS (SELECT book_id, arg_max(struct_pack(book_name, book_author, isbn), change_seq) AS s
-         FROM o WHERE outcome = 'updated' GROUP BY book_id)
-SELECT b.book_id,
-       CASE WHEN l.s IS NOT NULL THEN l.s.book_name ELSE b.book_name END AS book_name,
-       CASE WHEN l.s IS NOT NULL THEN l.s.book_author ELSE b.book_author END AS book_author,
-       CASE WHEN l.s IS NOT NULL THEN l.s.isbn ELSE b.isbn END AS isbn,
-       NULL::BIGINT AS inserted_by
-FROM books b LEFT JOIN last l ON l.book_id = b.book_id
-WHERE b.book_id NOT IN (SELECT book_id FROM o WHERE outcome = 'deleted')
-UNION ALL
-SELECT substr(sha256('insert:' || CAST(change_seq AS VARCHAR)), 1, 24), book_name, book_author, isbn, change_seq
-FROM o WHERE outcome = 'inserted'
+         FROM o WHERE outcome = 'updated' GROUP BY book_id),
+r AS (SELECT book_id, book_name, book_author, isbn, NULL::BIGINT AS inserted_by FROM books
+      UNION ALL
+      SELECT substr(sha256('insert:' || CAST(change_seq AS VARCHAR)), 1, 24), book_name, book_author, isbn, change_seq
+      FROM o WHERE outcome = 'inserted')
+SELECT r.book_id,
+       CASE WHEN l.s IS NOT NULL THEN l.s.book_name ELSE r.book_name END AS book_name,
+       CASE WHEN l.s IS NOT NULL THEN l.s.book_author ELSE r.book_author END AS book_author,
+       CASE WHEN l.s IS NOT NULL THEN l.s.isbn ELSE r.isbn END AS isbn,
+       r.inserted_by
+FROM r LEFT JOIN last l ON l.book_id = r.book_id
+WHERE r.book_id NOT IN (SELECT book_id FROM o WHERE outcome = 'deleted')
+"""
+
+BOOK_HISTORY_SQL = f"""
+WITH o AS ({_OUTCOMES_SQL}),
+e AS (SELECT o.book_id, change_seq, outcome, o.book_name, o.book_author, o.isbn FROM o SEMI JOIN books USING (book_id)
+      WHERE outcome IN ('updated', 'deleted')
+      UNION ALL SELECT book_id, NULL, 'start', book_name, book_author, isbn FROM books)
+SELECT * EXCLUDE (outcome) FROM (
+    SELECT book_id, (row_number() OVER w - 1)::INTEGER AS version, book_name, book_author, isbn,
+           change_seq AS from_seq, lead(change_seq) OVER w AS to_seq, outcome
+    FROM e WINDOW w AS (PARTITION BY book_id ORDER BY change_seq NULLS FIRST))
+WHERE outcome <> 'deleted'
+"""
+
+BOOK_ISBN_CHECK_SQL = """
+WITH d AS (SELECT book_id, isbn, replace(isbn, '-', '') AS s FROM books),
+f AS (SELECT *, regexp_full_match(s, '[0-9]{9}[0-9Xx]') AS ten, regexp_full_match(s, '97[89][0-9]{10}') AS thirteen FROM d),
+c AS (SELECT *, CASE
+        WHEN ten THEN list_sum([(11 - i) * CASE WHEN lower(s[i]) = 'x' THEN 10 ELSE s[i]::INTEGER END
+                                FOR i IN range(1, 11)]) % 11 = 0
+        WHEN thirteen THEN list_sum([(CASE WHEN i % 2 = 0 THEN 3 ELSE 1 END) * s[i]::INTEGER
+                                     FOR i IN range(1, 14)]) % 10 = 0 END AS ok FROM f)
+SELECT book_id, isbn, CASE WHEN isbn IS NULL THEN 'missing' WHEN ten OR thirteen THEN 'checksum' ELSE 'malformed' END AS reason
+FROM c WHERE ok IS DISTINCT FROM true
 """

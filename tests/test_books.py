@@ -1,6 +1,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import records as ops
 from tessera.plans import books as plans
@@ -74,6 +75,8 @@ def test_partial_operations_small_case(spark):
     ("update_books", "UPDATE_BOOKS_SQL"),
     ("book_change_outcomes", "BOOK_CHANGE_OUTCOMES_SQL"),
     ("book_changes_apply_job", "BOOK_SNAPSHOT_AFTER_CHANGES_SQL"),
+    ("book_history_job", "BOOK_HISTORY_SQL"),
+    ("book_isbn_check", "BOOK_ISBN_CHECK_SQL"),
 ])
 @pytest.mark.parametrize("folder", ["sf", "odd"])
 def test_book_queries_match_sql(spark, request, folder, query, sql):
@@ -112,3 +115,33 @@ def test_unknown_updates_match_sql(spark, request, folder):
 def test_change_batches_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_rows_equal(spark_rows(plans.book_change_batches(spark, path)), duckdb_rows(plans.BOOK_CHANGE_BATCHES_SQL, path))
+
+
+def test_isbn_reasons(spark):
+    rows = [("a", "0-306-40615-2"), ("b", "978-0-306-40615-7"), ("c", "080442957x"), ("d", "0306406153"),
+            ("e", "9780306406158"), ("f", "977-0306406157"), ("g", ""), ("h", None), ("i", "0306406152\n")]
+    table = spark.createDataFrame(rows, "book_id string, isbn string")
+    assert {r.book_id: r.reason for r in ops.invalid_isbns(table).collect()} == {
+        "d": "checksum", "e": "checksum", "f": "malformed", "g": "malformed", "h": "missing", "i": "malformed"}
+
+
+def test_history_numbers_versions_across_blocks(spark):
+    changes = [(n, 1, "update", "b1", _payload(f"v{n}", None, None)) for n in range(1, 12)] + [(12, 1, "delete", "b1", None)]
+    history, _ = ops.version_history(_books(spark), spark.createDataFrame(changes, SCHEMA), block=4)
+    rows = sorted((r.version, r.from_seq, r.to_seq) for r in history.filter("book_id = 'b1'").collect())
+    assert rows == [(0, None, 1)] + [(n, n, n + 1) for n in range(1, 12)]
+
+
+def test_inserts_spread_over_partitions(spark):
+    """Inserts name no record, yet no partition may receive them all."""
+    inserts = spark.range(4000).selectExpr(
+        "id AS change_seq", "1L AS batch_id", "'insert' AS op", "CAST(NULL AS string) AS book_id",
+        """'{"book_name": "n", "book_author": null, "isbn": null}' AS payload""")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sizes = (ops.change_outcomes(_books(spark), inserts).groupBy(F.spark_partition_id()).count().collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in sizes) == 4000 and max(r["count"] for r in sizes) < 1000

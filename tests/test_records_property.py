@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 
 from tessera.operators import records as ops
 
-IDS = ["b1", "b2", "b3", "zz"]
+
+
+def _new_id(seq):
+    return hashlib.sha256(f"insert:{seq}".encode()).hexdigest()[:24]
+
+
+IDS = ["b1", "b2", "b3", "zz", _new_id(1), _new_id(2), _new_id(4)]
 BASE = [("b1", "One", "Ann", "1"), ("b2", "Two", None, "2"), ("b3", "Three", "Cy", None)]
 
 
@@ -37,8 +43,7 @@ def _replay(changes):
         valid = isinstance(obj, dict) and all(k in obj for k in ops.FIELDS)
         if op == "insert":
             if valid:
-                new = hashlib.sha256(f"insert:{seq}".encode()).hexdigest()[:24]
-                table[new] = (obj["book_name"], obj["book_author"], obj["isbn"], seq)
+                table[_new_id(seq)] = (obj["book_name"], obj["book_author"], obj["isbn"], seq)
                 outcomes[seq] = "inserted"
             else:
                 outcomes[seq] = "invalid"
