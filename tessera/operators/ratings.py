@@ -125,3 +125,14 @@ def random_split(df: DataFrame, weights: list[float], names: list[str], seed: in
     the seed, so identical rows share a side and partitioning does not matter."""
     cols = key or df.columns
     return df.withColumn(split, choose_split(unit_hash(seed, *cols), weights, names))
+
+
+def title_years(movies: DataFrame) -> DataFrame:
+    """``movie_id, title, year, n_movies``: the year in the bracket that ends the title, and the
+    number of movies of that year (those without one are counted together).
+
+    Only four-digit years exist, so the table of counts is small enough to broadcast."""
+    year = F.nullif(F.regexp_extract("title", r"\(([0-9]{4})\) *\z", 1), F.lit("")).cast("int")
+    rows = movies.select("movie_id", "title", year.alias("year"))
+    counts = rows.groupBy(F.col("year").alias("y")).agg(F.count(F.lit(1)).alias("n_movies"))
+    return rows.join(F.broadcast(counts), F.col("year").eqNullSafe(F.col("y"))).drop("y")

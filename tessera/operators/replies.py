@@ -53,3 +53,22 @@ def parse_replies(replies: DataFrame, key: str = "reply_id", text: str = "reply_
         cols.append(F.when(ok, F.expr(f"try_variant_get(__e, {path}, '{kind}')")).alias(name))
     rows = objects.select(key, F.col("pos").cast("int").alias("pos"), *cols)
     return rows, rejected
+
+
+def ingredient_pairs(replies: DataFrame, text: str = "reply_text") -> DataFrame:
+    """``first, second, n_recipes, lift`` of every two ingredients that share a recipe.
+
+    ``lift`` compares the recipes holding both with what independent ingredients would give; it
+    counts every recipe with an ingredient array, empty ones too."""
+    rows, _ = parse_replies(replies, text=text, fields={"ingredients": "array<variant>"})
+    strings = F.expr("""array_sort(array_distinct(transform(
+        filter(ingredients, v -> schema_of_variant(v) = 'STRING'), v -> variant_get(v, '$', 'string'))))""")
+    recipes = rows.filter(F.col("ingredients").isNotNull()).select(strings.alias("items"))
+    total = recipes.count()
+    single = recipes.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.expr("""flatten(transform(items, (a, i) -> transform(
+        slice(items, i + 2, size(items)), b -> struct(a AS first, b AS second))))""")
+    both = recipes.select(F.inline(pairs)).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n_recipes"))
+    return (both.join(single.toDF("first", "n_first"), "first").join(single.toDF("second", "n_second"), "second")
+            .select("first", "second", "n_recipes",
+                    (F.col("n_recipes") * F.lit(float(total)) / (F.col("n_first") * F.col("n_second"))).alias("lift")))

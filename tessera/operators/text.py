@@ -7,9 +7,6 @@ definition of a word.  Words compare exactly: case, punctuation and accents are
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,49 +88,26 @@ def approx_distinct_words(tokens: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary with ``counters`` slots, computed on Arrow batches.
+def approx_top_words(tokens: DataFrame, n: int = 100, tracked: int = 50_000) -> DataFrame:
+    """``word, est_count``: the ``n`` heaviest words by a mergeable frequent-items sketch.
 
-    Each partition's estimates undercount by at most (partition tokens) / (counters + 1), so
-    after summing partitions every estimate is within N / (counters + 1) of the true count.
+    Each task keeps at most about ``tracked`` words whatever the vocabulary size; a count is off
+    by at most about 3.5 / ``tracked`` of all tokens.
     """
+    return (tokens.agg(F.expr(f"approx_top_k(word, {int(n)}, {int(tracked)})").alias("top"))
+            .select(F.inline("top")).toDF("word", "est_count"))
 
-    def summarise(batches):
-        kept = None
-        for batch in batches:
-            counted = pc.value_counts(batch.column(0))
-            part = pa.table({"word": counted.field("values"), "est": counted.field("counts")})
-            kept = part if kept is None else pa.concat_tables([kept, part])
-            if kept.num_rows > 4 * counters:
-                kept = _prune(_merge(kept), counters)
-        if kept is not None:
-            yield from _prune(_merge(kept), counters).to_batches()
 
-    return summarise
+def keywords(lines: DataFrame, n: int = 10, path: str = "file_path") -> DataFrame:
+    """``path, position, word, tf, df, score``: the ``n`` words that set each file apart.
 
-
-def _merge(table: pa.Table) -> pa.Table:
-    summed = table.group_by("word").aggregate([("est", "sum")])
-    return pa.table({"word": summed["word"], "est": summed["est_sum"]})
-
-
-def _prune(table: pa.Table, counters: int) -> pa.Table:
-    """Subtract the (counters + 1)-th largest count from all and keep the positive ones."""
-    if table.num_rows <= counters:
-        return table
-    est = table["est"].to_numpy()
-    cut = np.partition(est, -(counters + 1))[-(counters + 1)]
-    keep = est > cut
-    return pa.table({"word": table["word"].filter(pa.array(keep)), "est": pa.array(est[keep] - cut)})
-
-
-def approx_top_words(tokens: DataFrame, n: int = 100, counters: int = 2000) -> DataFrame:
-    """``word, est_count``: the ``n`` heaviest words by a mergeable Misra-Gries summary.
-
-    Each partition keeps at most ``counters`` words, so the shuffle carries at most
-    ``counters`` rows per partition whatever the vocabulary size.  Estimates never exceed the
-    true count and undercount by at most N / (counters + 1).
+    The score is tf * ln((N + 1) / (df + 1)) over the N files with words, to 9 decimals; ties go
+    to the smaller word.
     """
-    summaries = tokens.select("word").mapInArrow(_misra_gries(counters), "word string, est long")
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est_count"))
-    return merged.orderBy(F.col("est_count").desc(), F.col("word").asc()).limit(n)
+    tf = tokenize(lines, path=path, keep=(path,)).groupBy(path, "word").agg(F.count(F.lit(1)).alias("tf"))
+    files = tf.select(path).distinct().count()
+    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("tf") * F.log(F.lit(files + 1.0) / (F.col("df") + 1)), 9)
+    best = Window.partitionBy(path).orderBy(F.col("score").desc(), "word")
+    return (tf.join(df, "word").withColumn("score", score).withColumn("position", F.row_number().over(best))
+            .filter(F.col("position") <= n).select(path, "position", "word", "tf", "df", "score"))

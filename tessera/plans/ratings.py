@@ -40,6 +40,11 @@ def genre_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ops.genre_summary(valid_ratings(spark, folder), read_table(spark, folder, "movies"))
 
 
+def movie_title_year(spark: SparkSession, folder: str) -> DataFrame:
+    """``movie_id, title, year, n_movies``: each movie's year and how many movies share it."""
+    return ops.title_years(read_table(spark, folder, "movies"))
+
+
 def ratings_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """``month, n_ratings, avg_rating`` of the valid, timestamped ratings."""
     return ops.ratings_by_month(valid_ratings(spark, folder))
@@ -131,3 +136,9 @@ m AS (SELECT movie_id, avg(rating::DOUBLE) AS mean FROM v GROUP BY movie_id),
 e AS (SELECT (v.rating - m.mean) * (v.rating - m.mean) AS se FROM v JOIN m USING (movie_id))
 SELECT count(*)::BIGINT AS n, avg(se) AS mse, sqrt(avg(se)) AS rmse FROM e
 """
+
+MOVIE_TITLE_YEAR_SQL = """
+WITH y AS (SELECT movie_id, title, TRY_CAST(nullif(regexp_extract(title, '\\(([0-9]{4})\\) *$', 1), '') AS INTEGER) AS year
+           FROM movies)
+SELECT *, count(*) OVER (PARTITION BY year)::BIGINT AS n_movies FROM y
+"""

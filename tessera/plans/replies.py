@@ -20,3 +20,8 @@ def recipe_replies_parse_job(spark: SparkSession, folder: str, quarantine: str |
 def rejected_replies(spark: SparkSession, folder: str) -> DataFrame:
     _, rejected = ops.parse_replies(read_table(spark, folder, "model_replies"))
     return rejected
+
+
+def ingredient_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``first, second, n_recipes, lift``: ingredients that go together, against chance."""
+    return ops.ingredient_pairs(read_table(spark, folder, "model_replies"))

@@ -60,6 +60,11 @@ def approx_top_words(spark: SparkSession, folder: str, n: int = 100) -> DataFram
     return ops.approx_top_words(_tokens(spark, folder), n)
 
 
+def document_keywords_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """``file_path, position, word, tf, df, score``: each file's most telling words by TF-IDF."""
+    return ops.keywords(read_table(spark, folder, "text_lines"), n)
+
+
 def kv_text_round_trip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the word count as ``word<TAB>n`` text to a new folder and read it back.
 
@@ -117,3 +122,14 @@ WORD_COUNT_AS_KV_SQL = f"""
 WITH counts AS ({WORD_COUNT_SQL})
 SELECT word AS key, n AS value FROM counts
 """
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH tf AS (SELECT file_path, word, count(*)::BIGINT AS tf FROM ({TOKENS_SQL}) GROUP BY file_path, word),
+df AS (SELECT word, count(*)::BIGINT AS df FROM tf GROUP BY word),
+s AS (SELECT file_path, word, tf, df,
+             round(tf * ln(((SELECT count(DISTINCT file_path) FROM tf) + 1.0)::DOUBLE / (df + 1)), 9) AS score
+      FROM tf JOIN df USING (word))
+SELECT file_path, position::INTEGER AS position, word, tf, df, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS position FROM s)
+WHERE position <= 10
+"""

@@ -29,6 +29,11 @@ def model_rows(spark: SparkSession, folder: str) -> DataFrame:
     return classify.complete_rows(visits(spark, folder), FEATURES + [LABEL], KEY)
 
 
+def visits_preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """The ``n`` rows with the smallest ``visit_id``, as stored."""
+    return read_table(spark, folder, "site_visits").orderBy("visit_id").limit(n)
+
+
 def visits_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profile.value_counts(visits(spark, folder), LABEL)
 
@@ -189,3 +194,5 @@ UNION ALL SELECT 'weighted avg', sum(precision * support) / (SELECT n FROM tot),
                  sum(f1 * support) / (SELECT n FROM tot), (SELECT n FROM tot)::BIGINT FROM f
 UNION ALL SELECT 'accuracy', NULL, NULL, correct / n, n::BIGINT FROM tot
 """
+
+VISITS_PREVIEW_SQL = "SELECT * FROM site_visits ORDER BY visit_id LIMIT 5"

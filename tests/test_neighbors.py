@@ -65,3 +65,18 @@ def test_label_purity_matches_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_rows_equal(spark_rows(plans.knn_neighbor_label_purity(spark, path)),
                       duckdb_rows(plans.KNN_LABEL_PURITY_SQL, path), rel=1e-12)
+
+
+@pytest.mark.parametrize("shape", ["far point", "tight cluster"])
+def test_uneven_data_does_not_multiply_candidates(spark, shape):
+    rng = np.random.default_rng(5)
+    pts = rng.uniform(0, 100, (6000, 2))
+    if shape == "far point":
+        pts[0] = (1e9, 1e9)
+    else:
+        pts[:3000] = 50 + rng.uniform(0, 1e-4, (3000, 2))
+    train = [(i, float(a), float(b), 0) for i, (a, b) in enumerate(pts)]
+    queries = [(i, x + 1e-7, y) for i, x, y, _ in train[1:6000:60]]
+    sides = _queries(spark, queries), _train(spark, train)
+    assert ops.candidate_pairs(*sides, 3).count() < 400 * len(queries)
+    assert_rows_equal(spark_rows(ops.nearest_neighbors(*sides, 3)), _brute(train, queries, 3), rel=1e-12)

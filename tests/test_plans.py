@@ -1,4 +1,4 @@
-"""Physical-plan checks: no cartesian products, and Python only where it is the design."""
+"""Physical-plan checks: no cartesian products and no Python."""
 
 import pytest
 
@@ -25,7 +25,6 @@ PLANS = {
     "nearest_neighbors": neighbors.nearest_neighbors, "knn_holdout_accuracy": neighbors.knn_holdout_accuracy,
     "recipe_replies_parse_job": replies.recipe_replies_parse_job,
 }
-PYTHON_BY_DESIGN = {"approx_top_words"}
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "MapInArrow", "PythonMapInArrow",
                 "FlatMapGroupsInPandas")
 
@@ -36,8 +35,7 @@ def test_plan_shape(spark, tiny, capsys, name):
     PLANS[name](spark, tiny).explain()
     plan = capsys.readouterr().out
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    if name not in PYTHON_BY_DESIGN:
-        assert not any(node in plan for node in PYTHON_NODES), plan
+    assert not any(node in plan for node in PYTHON_NODES), plan
 
 
 def test_scans_read_only_needed_columns(spark, tiny, capsys):

@@ -76,3 +76,13 @@ def test_text_around_one_json_value_is_rejected(spark):
     table = spark.createDataFrame([(x, x in good) for x in bad + good], "t string, ok boolean")
     assert table.filter(is_one_json_value(F.col("t")) != F.col("ok")).count() == 0
     assert table.filter(payload_reason("t", []).isNull()).count() == 2
+
+
+def test_ingredient_pairs(spark):
+    # Replies made up for the test.
+    replies = ['[{"ingredients": ["b", "a", "a", 3]}, {"ingredients": ["a", "b", "c"]}, {"ingredients": []}, 5]',
+               '```json\n[{"ingredients": ["c"]}, {"ingredients": "a"}, {"recipe_name": "x"}]\n```',
+               '[{"ingredients": ["a", "b"]}] Enjoy!', None]
+    table = spark.createDataFrame(list(enumerate(replies)), "reply_id long, reply_text string")
+    got = {(r.first, r.second): (r.n_recipes, r.lift) for r in ops.ingredient_pairs(table).collect()}
+    assert got == {("a", "b"): (2, 2.0), ("a", "c"): (1, 1.0), ("b", "c"): (1, 1.0)}
