@@ -106,8 +106,8 @@ def read_lines_with_offsets(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str) -> None:
-    """JSON lines, replacing whatever ``path`` held."""
-    df.write.mode("overwrite").json(path)
+    """Write JSON lines to the new folder ``path``; fails if it already exists."""
+    df.write.mode("errorifexists").json(path)
 
 
 def convert_ratings(spark: SparkSession, source: str, target: str) -> DataFrame:

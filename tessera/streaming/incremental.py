@@ -2,17 +2,20 @@
 and the book change log.
 
 Pattern: a parquet file stream feeds ``foreachBatch``; each micro-batch writes its partial
-result to ``<out>/partials/batch_id=<id>`` with overwrite, so a batch replayed after a failure
-replaces its own output instead of adding to it.  Every ``compact_every`` batches the state so
-far is folded into ``<out>/base/upto=<id>``.  The current answer merges the newest base with
-the later partials; it only depends on the set of rows seen, not on how they were cut into
-batches.
+result to a new folder under ``<out>/partials`` and then notes it in ``<out>/complete``.  Only
+noted folders are read, and one per batch, so a batch replayed after a failure neither adds its
+rows twice nor touches what an earlier run wrote.  Every ``compact_every`` batches the state so
+far is folded into a base.  The current answer merges the newest base with the later partials;
+it only depends on the set of rows seen, not on how they were cut into batches.
 Progress (source offsets) lives in ``<out>/checkpoint``; restarting with the same ``out``
 resumes after the last committed batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,46 +40,54 @@ def run_available(stream: DataFrame, out: str, on_batch) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def _write_partial(df: DataFrame, out: str, name: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{out}/{name}/batch_id={batch_id}")
+def _store(df: DataFrame, out: str, name: str, batch_id: int) -> str:
+    """Write what a batch adds to ``name`` to a new folder, note it as complete, and return it."""
+    attempt = uuid.uuid4().hex
+    path = f"{out}/{name}/batch_id={batch_id}/attempt={attempt}"
+    df.write.parquet(path)
+    df.sparkSession.createDataFrame([(name, batch_id, attempt)], "name string, batch_id long, attempt string") \
+        .coalesce(1).write.mode("append").parquet(f"{out}/complete")
+    return path
 
 
-def _read_partials(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
+def stored(spark: SparkSession, out: str, name: str, after: int = -1, before: int | None = None) -> dict[int, str]:
+    """The complete folder of every batch that added to ``name``, by batch id: one short row per
+    batch.  Of the folders of a replayed batch, which hold the same rows, one is taken."""
     try:
-        return spark.read.parquet(f"{out}/{name}")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+        notes = spark.read.parquet(f"{out}/complete")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    notes = notes.filter((F.col("name") == name) & (F.col("batch_id") > after))
+    if before is not None:
+        notes = notes.filter(F.col("batch_id") < before)
+    chosen = notes.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
+    return {r["batch_id"]: f"{out}/{name}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in chosen}
 
 
-COMPACT_EVERY = 50
+def read_stored(spark: SparkSession, folders: dict[int, str], schema) -> DataFrame:
+    """The rows of all ``folders``."""
+    return spark.read.schema(schema).parquet(*folders.values()) if folders else spark.createDataFrame([], schema)
 
 
-def _state(spark: SparkSession, out: str, columns: str, merge, before: int | None = None) -> DataFrame:
-    """Merged state: the newest ``base/upto=<id>`` plus the partials of later batches.
+COMPACT_EVERY = 50
 
-    With ``before``, only bases of earlier batches count: a replayed batch must not trust the
-    base that it may have left half-written."""
-    partials = _read_partials(spark, out, "partials", f"{columns}, batch_id long")
-    bases = _read_partials(spark, out, "base", f"{columns}, upto long")
-    if before is not None:
-        bases = bases.filter(F.col("upto") < before)
-    upto = bases.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return merge(partials.drop("batch_id"))
-    newer = partials.filter(F.col("batch_id") > F.lit(upto)).drop("batch_id")
-    return merge(bases.filter(F.col("upto") == F.lit(upto)).drop("upto").unionByName(newer))
 
+def _state(spark: SparkSession, out: str, columns: str, merge) -> DataFrame:
+    """Merged state: the newest base plus the partials of later batches."""
+    bases = stored(spark, out, "base")
+    upto = max(bases, default=-1)
+    newer = read_stored(spark, stored(spark, out, "partials", after=upto), columns)
+    return merge(spark.read.schema(columns).parquet(bases[upto]).unionByName(newer) if bases else newer)
 
-def _add_partial(spark: SparkSession, part: DataFrame, out: str, batch_id: int, columns: str, merge,
-                 every: int) -> None:
+
+def _add_partial(part: DataFrame, out: str, batch_id: int, columns: str, merge, every: int) -> None:
     """Write a batch's partial result; every ``every`` batches fold everything so far into a
-    new base, so reading the state touches one base and fewer than ``every`` partials.  Both
-    writes overwrite their own batch-named folder, so a replayed batch rewrites the same data."""
-    _write_partial(part, out, "partials", batch_id)
+    new base, so reading the state touches one base and fewer than ``every`` partials."""
+    _store(part, out, "partials", batch_id)
     if every and (batch_id + 1) % every == 0:
-        _state(spark, out, columns, merge, before=batch_id).write.mode("overwrite").parquet(f"{out}/base/upto={batch_id}")
+        _store(_state(part.sparkSession, out, columns, merge), out, "base", batch_id)
 
 
 def _sum_counts(rows: DataFrame) -> DataFrame:
@@ -98,7 +109,7 @@ def word_count_stream(spark: SparkSession, source: str, schema, out: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         part = text.word_count(text.tokenize(batch))
-        _add_partial(spark, part, out, batch_id, columns, _sum_counts, compact_every)
+        _add_partial(part, out, batch_id, columns, _sum_counts, compact_every)
 
     run_available(file_stream(spark, source, schema, max_files), out, on_batch)
     return _state(spark, out, columns, _sum_counts)
@@ -111,7 +122,7 @@ def inverted_index_stream(spark: SparkSession, source: str, schema, out: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         part = text.postings_long(text.tokenize(batch)).select("word", "doc", F.col("pos").cast("int"))
-        _add_partial(spark, part, out, batch_id, columns, _distinct_postings, compact_every)
+        _add_partial(part, out, batch_id, columns, _distinct_postings, compact_every)
 
     run_available(file_stream(spark, source, schema, max_files), out, on_batch)
     return text.inverted_index(_state(spark, out, columns, _distinct_postings))
@@ -127,8 +138,8 @@ def rating_stats_stream(spark: SparkSession, source: str, schema, out: str,
         valid, invalid = split_valid(batch)
         sums = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
                                              F.sum(F.col("rating").cast("double")).alias("s"))
-        _add_partial(spark, sums, out, batch_id, columns, _sum_ratings, compact_every)
-        _write_partial(invalid, out, "rejected", batch_id)
+        _add_partial(sums, out, batch_id, columns, _sum_ratings, compact_every)
+        _store(invalid, out, "rejected", batch_id)
 
     run_available(file_stream(spark, source, schema, max_files), out, on_batch)
     state = _state(spark, out, columns, _sum_ratings)
@@ -153,49 +164,34 @@ def scoring_stream(spark: SparkSession, source: str, schema, model_path: str, ou
     return spark.read.parquet(f"{out}/scores")
 
 
-def _latest_snapshot(spark: SparkSession, out: str, before: int | None = None) -> tuple[str | None, int]:
-    """Path and last applied change_seq of the newest snapshot older than micro-batch ``before``."""
-    progress = _read_partials(spark, out, "progress", "last_seq long, snapshot string, batch_id long")
-    if before is not None:
-        progress = progress.filter(F.col("batch_id") < before)
-    row = progress.orderBy(F.col("batch_id").desc()).first()
-    return (row["snapshot"], row["last_seq"]) if row else (None, -1)
-
-
 def change_log_stream(spark: SparkSession, base: DataFrame, source: str, schema, out: str,
                       max_files: int | None = None) -> DataFrame:
     """Keep a record table current under streamed ordered changes.
 
     Each micro-batch stores the changes that no earlier one held, applies them to the previous
-    snapshot and writes ``snapshot-<batch id>``; a replayed micro-batch rebuilds the same
-    snapshot from the same predecessor.  If a change arrives after a later one was applied, all
-    stored changes are applied to ``base`` again, in their order.  Returns the newest snapshot.
+    snapshot and stores a new one; a replayed micro-batch builds the same snapshot from the same
+    predecessor.  If a change arrives after a later one was applied, all stored changes are
+    applied to ``base`` again, in their order.  Returns the newest snapshot.
     """
+    first = base.withColumn("inserted_by", F.lit(None).cast("long"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        path, last_seq = _latest_snapshot(spark, out, batch_id)
-        current = spark.read.parquet(path) if path else base.withColumn("inserted_by", F.lit(None).cast("long"))
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.schema.fields)
-        seen = _read_partials(spark, out, "changes", f"{columns}, micro_batch long").filter(F.col("micro_batch") < batch_id)
+        seen = read_stored(spark, stored(spark, out, "changes", before=batch_id), batch.schema)
         fresh = batch.join(seen.select("change_seq"), "change_seq", "left_anti").select(*batch.columns)
-        fresh.write.mode("overwrite").parquet(f"{out}/changes/micro_batch={batch_id}")
-        fresh = spark.read.schema(batch.schema).parquet(f"{out}/changes/micro_batch={batch_id}")
-        first_seq, new_seq = fresh.agg(F.min("change_seq"), F.max("change_seq")).first()
-        if first_seq is not None and first_seq < last_seq:
-            path, current = None, base.withColumn("inserted_by", F.lit(None).cast("long"))
-            fresh, new_seq = seen.select(*batch.columns).unionByName(fresh), max(last_seq, new_seq)
+        fresh = spark.read.schema(batch.schema).parquet(_store(fresh, out, "changes", batch_id))
+        applied, arrived = seen.agg(F.max("change_seq")).first()[0], fresh.agg(F.min("change_seq")).first()[0]
+        snapshots = stored(spark, out, "snapshots", before=batch_id)
+        if applied is not None and arrived is not None and arrived < applied:
+            snapshots, fresh = {}, seen.unionByName(fresh)
+        current = spark.read.parquet(snapshots[max(snapshots)]) if snapshots else first
         table, _ = records.apply_changes(current.drop("inserted_by"), fresh)
-        if path:
+        if snapshots:
             kept = current.select("book_id", "inserted_by").filter(F.col("inserted_by").isNotNull())
             table = (table.alias("t").join(kept.alias("k"), "book_id", "left")
                      .select("book_id", *records.FIELDS,
                              F.coalesce(F.col("t.inserted_by"), F.col("k.inserted_by")).alias("inserted_by")))
-        snap = f"{out}/snapshots/snapshot-{batch_id:010d}"
-        table.write.mode("overwrite").parquet(snap)
-        done = spark.createDataFrame([(new_seq if new_seq is not None else last_seq, snap)],
-                                     "last_seq long, snapshot string")
-        _write_partial(done, out, "progress", batch_id)
+        _store(table, out, "snapshots", batch_id)
 
     run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    path, _ = _latest_snapshot(spark, out)
-    return spark.read.parquet(path) if path else base.withColumn("inserted_by", F.lit(None).cast("long"))
+    snapshots = stored(spark, out, "snapshots")
+    return spark.read.parquet(snapshots[max(snapshots)]) if snapshots else first

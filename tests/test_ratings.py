@@ -78,7 +78,8 @@ def test_convert_and_parse_rating_lines(spark, tmp_path):
     typed = sorted(spark_rows(parse_rating_lines(lines)))
     assert typed == [(186, 302, 3.0), (196, 242, 3.0)]
     write_json(parse_rating_lines(lines), str(tmp_path / "json"))
-    write_json(parse_rating_lines(lines), str(tmp_path / "json"))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_json(parse_rating_lines(lines), str(tmp_path / "json"))
     assert spark.read.json(str(tmp_path / "json")).count() == 2
 
 

@@ -114,8 +114,7 @@ def test_compaction_keeps_answers(spark, sf, tmp_path):
     _feed(spark, inbox, src, 5, lines.schema)
     wc = incremental.word_count_stream(spark, files, lines.schema, out_wc, max_files=1, compact_every=2)
     ix = incremental.inverted_index_stream(spark, files, lines.schema, out_ix, max_files=1, compact_every=2)
-    assert sorted(p.name for p in (tmp_path / "wc" / "base").iterdir() if p.name.startswith("upto=")) == [
-        "upto=1", "upto=3"]
+    assert sorted(incremental.stored(spark, out_wc, "base")) == [1, 3]
     assert_rows_equal(spark_rows(wc), spark_rows(text.word_count_job(spark, sf)))
     assert_rows_equal(spark_rows(ix), spark_rows(text.inverted_index_job(spark, sf)))
 
@@ -131,11 +130,17 @@ def test_late_changes_are_applied_in_their_order(spark, tiny, tmp_path):
     assert_rows_equal(spark_rows(got), spark_rows(books.book_changes_apply_job(spark, tiny, str(tmp_path / "batch"))))
 
 
-def test_replayed_batch_ignores_its_own_half_written_base(spark, tmp_path):
+def test_replayed_batch_counts_once_and_keeps_earlier_files(spark, tmp_path):
     out, columns = str(tmp_path / "out"), "word string, n long"
     part = lambda *rows: spark.createDataFrame(rows, columns)
-    incremental._add_partial(spark, part(("a", 1), ("b", 1)), out, 0, columns, incremental._sum_counts, 2)
-    part(("a", 1)).write.parquet(f"{out}/base/upto=1")
-    incremental._add_partial(spark, part(("a", 5)), out, 1, columns, incremental._sum_counts, 2)
+    add = lambda df, batch_id: incremental._add_partial(df, out, batch_id, columns, incremental._sum_counts, 2)
+    add(part(("a", 1), ("b", 1)), 0)
+    # Left by a run that was lost before it could note them as complete.
+    part(("a", 1)).write.parquet(f"{out}/base/batch_id=1/attempt=lost")
+    part(("a", 3)).write.parquet(f"{out}/partials/batch_id=1/attempt=lost")
+    before = {p for p in (tmp_path / "out").rglob("*.parquet")}
+    add(part(("a", 5)), 1)
+    add(part(("a", 5)), 1)
     state = incremental._state(spark, out, columns, incremental._sum_counts)
     assert {tuple(r) for r in state.collect()} == {("a", 6), ("b", 1)}
+    assert all(p.exists() for p in before)
