@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from tessera.operators import images as ops
 from tessera.plans import images as plans
+from tessera.runtime import qualified
+from tessera.sources.images import is_complete_png
 from tests.oracle import assert_rows_equal, duckdb_rows, spark_rows
 
 
 def _png(rgb: np.ndarray) -> bytes:
-    """Minimal 8-bit RGB PNG writer for test images."""
-    h, w, _ = rgb.shape
+    """Minimal 8-bit PNG writer for test images of one (grey), three or four channels."""
+    h, w, channels = rgb.shape
     raw = b"".join(b"\x00" + rgb[i].astype(np.uint8).tobytes() for i in range(h))
 
     def chunk(kind, data):
         return struct.pack(">I", len(data)) + kind + data + struct.pack(">I", zlib.crc32(kind + data) & 0xFFFFFFFF)
 
-    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, 2, 0, 0, 0))
+    return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", struct.pack(">IIBBBBB", w, h, 8, {1: 0, 3: 2, 4: 6}[channels], 0, 0, 0))
             + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
 
 
@@ -66,6 +68,22 @@ def test_decode_is_bgr_and_drops_bad_files(spark, image_dir):
     assert bad == {"LICENSE_0.txt", "img_999.png"}
 
 
+def test_grey_and_transparent_images_have_three_channels(spark, tmp_path):
+    (tmp_path / "grey.png").write_bytes(_png(np.array([[[7], [10]], [[13], [200]]])))
+    (tmp_path / "clear.png").write_bytes(_png(np.array([[[1, 2, 3, 255], [16, 32, 48, 128]]])))
+    got = {r.path.rsplit("/", 1)[1]: r for r in plans.decoded_images(spark, str(tmp_path)).collect()}
+    assert got["grey.png"].n_channels == got["clear.png"].n_channels == 3
+    assert bytes(got["grey.png"].data) == bytes([7] * 3 + [10] * 3 + [13] * 3 + [200] * 3)
+    assert bytes(got["clear.png"].data) == bytes([3, 2, 1, 48, 32, 16])
+
+
+def test_complete_png_needs_its_last_chunk(spark):
+    whole = _png(np.full((3, 3, 3), 9))
+    rows = [("whole", whole), ("no end", whole[:-12]), ("text", b"made-up text for the test"), ("empty", b""), ("null", None)]
+    df = spark.createDataFrame(rows, "name string, content binary")
+    assert [r.name for r in df.filter(is_complete_png("content")).collect()] == ["whole"]
+
+
 def _bilinear_loop(img, size):
     h, w, c = img.shape
     out = np.zeros((size, size, c))
@@ -160,3 +178,7 @@ def test_decode_job_lists_failures_in_a_table(spark, image_dir, tmp_path):
     assert (result["decoded"], result["failed"]) == (25, 2)
     names = {r.uri.rsplit("/", 1)[1] for r in spark.read.parquet(result["failed_list"]).collect()}
     assert names == {"LICENSE_0.txt", "img_999.png"}
+
+
+def test_paths_get_the_scheme_of_their_file_system(spark, tmp_path):
+    assert qualified(spark, str(tmp_path)) == qualified(spark, f"file:{tmp_path}") == f"file://{tmp_path}"
