@@ -8,7 +8,6 @@ vectorised binary search answers a whole batch, and the stored strings confirm e
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Iterator, Mapping
 
@@ -20,7 +19,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.runtime import fresh_path
+from tessera.runtime import fresh_path, qualified
 
 VERDICTS = ("allow", "block")
 
@@ -80,8 +79,8 @@ def share_rules(spark: SparkSession, rules: Mapping[str, str]) -> str:
     for key, verdict in rules.items():
         if "/" not in key or verdict not in VERDICTS:
             raise ValueError(f"not a rule: {key!r}: {verdict!r}")
-    folder = fresh_path(spark, "url-rules")
-    store, path = pa.fs.FileSystem.from_uri(folder if ":" in folder else f"file://{os.path.abspath(folder)}")
+    folder = qualified(spark, fresh_path(spark, "url-rules"))
+    store, path = pa.fs.FileSystem.from_uri(folder)
     store.create_dir(path, recursive=True)
     name = f"url-rules-{uuid.uuid4().hex}.bin"
     with store.open_output_stream(f"{path}/{name}") as out:
