@@ -142,3 +142,9 @@ WITH y AS (SELECT movie_id, title, TRY_CAST(nullif(regexp_extract(title, '\\(([0
            FROM movies)
 SELECT *, count(*) OVER (PARTITION BY year)::BIGINT AS n_movies FROM y
 """
+
+CURRENT_RATINGS_SQL = """
+SELECT user_id, movie_id, rating, rated_at FROM ratings
+WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
+"""

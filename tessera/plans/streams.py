@@ -38,6 +38,12 @@ def rating_stats_stream(spark: SparkSession, folder: str, out: str | None = None
                                            out or fresh_path(spark, "rating-stream"))
 
 
+def current_ratings_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    schema = read_table(spark, folder, "ratings").schema
+    return incremental.current_ratings_stream(spark, _source(folder, "ratings"), schema,
+                                              out or fresh_path(spark, "current-ratings-stream"))
+
+
 def conversion_scoring_stream(spark: SparkSession, folder: str, out: str | None = None,
                               model_path: str | None = None) -> DataFrame:
     """Score streamed visits with the saved conversion model (fitted and saved first when no

@@ -110,17 +110,63 @@ def write_json(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
+def _fields(line: str) -> Column:
+    """The fields of a line: between single tabs, where empty ones keep their place, or between
+    runs of spaces if the line has no tab."""
+    text = F.col(line)
+    return F.when(F.contains(text, F.lit("\t")), F.split(text, "\t", -1)).otherwise(F.split(F.btrim(text), " +", -1))
+
+
 def convert_ratings(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Whitespace-separated 'user item rating timestamp' lines to header-less 'user,item,rating'
-    CSV; the fourth field is dropped.  Lines with fewer than three fields are skipped."""
-    fields = F.regexp_extract_all(F.col("value"), F.lit(r"\S+"), 0)
+    """'user item rating timestamp' lines to header-less 'user,item,rating' CSV; the fourth field
+    is dropped.  Lines with fewer than three fields are skipped."""
     rows = (spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(source)
-            .select(fields.alias("f")).filter(F.size("f") >= 3)
+            .select(_fields("value").alias("f")).filter(F.size("f") >= 3)
             .select(F.get("f", 0).alias("user"), F.get("f", 1).alias("item"), F.get("f", 2).alias("rating")))
     rows.write.mode("errorifexists").csv(target)
     return spark.read.csv(target, schema="user string, item string, rating string")
 
 
+def load_rating_lines(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """``user_id, movie_id, rating`` from raw 'user item rating timestamp' lines.
+
+    The three-field lines go to ``<out>/lines`` and are read back with their types.  Lines that
+    don't give two integers and a number go to ``<out>/rejected`` as they are; the time may be
+    missing."""
+    raw = spark.read.option("lineSep", LINE_SEP).option("recursiveFileLookup", "true").text(source) \
+        .withColumn("f", _fields("value"))
+    user, movie, rating = (F.get("f", i) for i in range(3))
+    good = F.coalesce(user.try_cast("long").isNotNull() & movie.try_cast("long").isNotNull()
+                      & ~F.isnan(rating.try_cast("float")) & rating.try_cast("float").isNotNull(), F.lit(False))
+    raw.filter(~good).select("value").write.text(f"{out}/rejected")
+    raw.filter(good).select(F.concat_ws(",", user, movie, rating)).write.text(f"{out}/lines")
+    return spark.read.csv(f"{out}/lines", schema="user_id bigint, movie_id bigint, rating float")
+
+
+#: Quotes are doubled inside quoted fields, so backslashes are text; nothing is trimmed.
+CSV_FORMAT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+#: What an unquoted empty field reads as.  A quoted empty field is an empty text.
+CSV_NULL = "\x00null"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """CSV files with header lines in the new folder ``path``; nulls are unquoted empty fields."""
+    df.write.options(**CSV_FORMAT).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Typed rows of CSV files with header lines; quoted fields may hold line breaks."""
+    return spark.read.options(**CSV_FORMAT, multiLine="true", nullValue=CSV_NULL).csv(path, schema=schema)
+
+
+def read_rated_movies(spark: SparkSession, movies: str, ratings: str) -> DataFrame:
+    """``user_id, movie_id, rating, title, genres``: every row of the ratings files with its
+    movie's title and genres, null if the movies files have no such movie."""
+    named = read_csv(spark, movies, "movie_id bigint, title string, genres string")
+    rated = read_csv(spark, ratings, "user_id bigint, movie_id bigint, rating float, timestamp bigint").drop("timestamp")
+    return rated.join(named, "movie_id", "left").select("user_id", "movie_id", "rating", "title", "genres")
+
+
 def parse_rating_lines(lines: DataFrame, line: str = "value") -> DataFrame:
     """``user int, item int, rating float`` from comma-separated lines; unparsable fields are null."""
     parsed = F.from_csv(F.col(line), "user STRING, item STRING, rating STRING")

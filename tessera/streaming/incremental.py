@@ -146,6 +146,25 @@ def rating_stats_stream(spark: SparkSession, source: str, schema, out: str,
     return state.select("movie_id", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating"))
 
 
+def _latest_ratings(rows: DataFrame) -> DataFrame:
+    """The newest rating of each user and movie: no time is earliest, the highest wins a tie."""
+    return rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("last")) \
+        .select("user_id", "movie_id", "last.rating", "last.rated_at")
+
+
+def current_ratings_stream(spark: SparkSession, source: str, schema, out: str,
+                           max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """``user_id, movie_id, rating, rated_at``: each user's current rating of each movie.  Late
+    rows never replace newer ones, and invalid rows change nothing."""
+    columns = f"user_id long, movie_id long, rating float, rated_at {schema['rated_at'].dataType.simpleString()}"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        _add_partial(_latest_ratings(split_valid(batch)[0]), out, batch_id, columns, _latest_ratings, compact_every)
+
+    run_available(file_stream(spark, source, schema, max_files), out, on_batch)
+    return _state(spark, out, columns, _latest_ratings)
+
+
 def scoring_stream(spark: SparkSession, source: str, schema, model_path: str, out: str,
                    key: str = "visit_id", max_files: int | None = None) -> DataFrame:
     """Score streamed rows with a saved model, appending to ``<out>/scores``.

@@ -94,3 +94,21 @@ def test_genre_distribution_matches_sql(spark, request, folder):
 def test_ratings_by_month_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_rows_equal(spark_rows(plans.ratings_by_month(spark, path)), duckdb_rows(plans.RATINGS_BY_MONTH_SQL, path))
+
+
+def test_csv_files_keep_every_value(spark, tmp_path):
+    from tessera.sources.text_files import read_csv, write_csv
+
+    texts = ['a,b', '"', 'say "x"', '\\', '\\"', 'two\nlines', 'r\r\nn', ' both ', '', None, 'é', '#no comment', "tab\t", '""']
+    write_csv(spark.createDataFrame(list(enumerate(texts)), "i long, t string"), str(tmp_path / "csv"))
+    back = {r.i: r.t for r in read_csv(spark, str(tmp_path / "csv"), "i bigint, t string").collect()}
+    assert [back[i] for i in range(len(texts))] == texts
+
+
+def test_rating_lines_keep_their_fields_in_place(spark, tmp_path):
+    from tessera.sources.text_files import load_rating_lines
+
+    (tmp_path / "raw").write_text("1\t2\t4.25\t99\n1\t2\t\t99\n3\t4\t5.0\t\nx\t4\t5.0\t7\n5 6 3 8\n\n")
+    got = load_rating_lines(spark, str(tmp_path / "raw"), str(tmp_path / "out"))
+    assert sorted(spark_rows(got)) == [(1, 2, 4.25), (3, 4, 5.0), (5, 6, 3.0)]
+    assert sorted(r.value for r in spark.read.text(str(tmp_path / "out" / "rejected")).collect()) == ["", "1\t2\t\t99", "x\t4\t5.0\t7"]

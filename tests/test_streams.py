@@ -67,6 +67,16 @@ def test_rating_stream_matches_batch(spark, odd, tmp_path):
     assert rejected.count() == ratings.rejected_ratings(spark, odd).count()
 
 
+def test_current_ratings_stream_takes_late_rows(spark, odd, tmp_path):
+    rows = spark.read.parquet(f"{odd}/ratings.parquet")
+    src = _split_into_files(spark, rows, _stage(tmp_path, "src"), 3, [F.col("rated_at").desc(), "user_id", "movie_id", "rating"])
+    inbox, out = _stage(tmp_path, "inbox"), str(tmp_path / "out")
+    for upto in (1, 3):
+        _feed(spark, inbox, src, upto, rows.schema)
+        got = incremental.current_ratings_stream(spark, f"{inbox}/*/*.parquet", rows.schema, out, max_files=1, compact_every=2)
+    assert_rows_equal(spark_rows(got), duckdb_rows(ratings.CURRENT_RATINGS_SQL, odd))
+
+
 def test_scoring_stream_equals_batch(spark, odd, tmp_path):
     model = visits.train_and_save_conversion_model(spark, odd, str(tmp_path / "model"))
     rows = visits.visits(spark, odd)
