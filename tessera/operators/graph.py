@@ -146,9 +146,12 @@ def pagerank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
+    # Degrees and links both read the edges, which are parsed and made distinct only once.
+    edges = edges.select("src", "dst").persist(StorageLevel.MEMORY_AND_DISK)
     links = weighted_links(edges)
     links.table.persist(StorageLevel.MEMORY_AND_DISK)
     links.table.count()
+    edges.unpersist()
     ranks = initial_ranks(links)
     for i in range(1, iterations + 1):
         ranks = rank_round(links, ranks, damping).select("node", "rank")
