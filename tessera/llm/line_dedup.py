@@ -1,13 +1,19 @@
 """Passages that repeat across texts, removed wherever they occur again.
 
-A text is read as rows: its lines, with long lines wrapped after every 16 words.  Each three
-consecutive rows form a window, and windows overlap.  A window's first occurrence over all texts
-stays; the rows that later occurrences cover are merged and cut out.
+A text is read as rows: its lines, with lines of more than 16 words cut where their own words
+say so.  Of any 14 neighbouring words of such a line, the one with the smallest hash starts a row,
+so equal passages get equal rows wherever in a line they stand.  From every row on, the shortest
+run of rows that holds three lines, or 24 words of long lines, forms a window.  A window's first
+occurrence over all texts stays; the rows that later occurrences cover are merged and cut out.
+
+A passage within a long line is found from 51 words on: at most 13 words stand before its first
+shared row and 14 after the start of its last, which leaves the 24 of a window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -16,64 +22,97 @@ from pyspark.sql import functions as F
 
 from tessera.llm.text_batches import mixed, slices, span_hashes, words_of
 
-WINDOW = 3
-WRAP = 16
+#: Words that a window holds at least; a line of up to ``WHOLE`` words counts as a third of them.
+WINDOW = 24
+WHOLE = 16
+#: So many neighbouring words of a longer line hold the start of a row.
+REACH = 14
 
 
-def _rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every row: its text, the byte where it starts, and its hash; and the texts' offsets.
+@dataclass
+class Rows:
+    """Rows of a batch in text order: their text, first byte, hash, and the row after their window.
 
-    A row holds the words of a line, up to ``WRAP``.  It reaches to the start of the next row,
-    so the rows of a text add up to the text but for white space before its first word.
+    A row reaches to the start of the next one, so the rows of a text add up to the text but for
+    white space before its first word.  ``after`` is 0 where the text ends before the window does.
     """
+
+    text: np.ndarray
+    start: np.ndarray
+    hash: np.ndarray
+    after: np.ndarray
+    offsets: np.ndarray
+
+
+def _smallest(values: np.ndarray, reach: int) -> np.ndarray:
+    """The place of the smallest of every ``reach`` neighbouring values, of equal ones the last."""
+    place, width = np.arange(len(values)), 1
+    while width < reach:
+        step = min(width, reach - width)
+        left, right = place[:-step], place[step:]
+        place, width = np.where(values[right] <= values[left], right, left), width + step
+    return place
+
+
+def _rows(texts: pa.Array) -> Rows:
     words = words_of(texts)
     if not len(words.starts):
         none = np.zeros(0, dtype=np.int64)
-        return none, none, none.astype(np.uint64), words.offsets
+        return Rows(none, none, none.astype(np.uint64), none, words.offsets)
     line = np.searchsorted(np.flatnonzero(words.data == 0x0A), words.starts)
-    at = np.arange(len(line))
     fresh = np.ones(len(line), dtype=bool)
     fresh[1:] = (line[1:] != line[:-1]) | (words.text[1:] != words.text[:-1])
-    within = at - np.maximum.accumulate(np.where(fresh, at, 0))
-    first = np.flatnonzero(within % WRAP == 0)
-    place = (within % WRAP).astype(np.uint64)
-    weighed = mixed(span_hashes(words.data, words.starts, words.ends) + place * np.uint64(0x9E3779B97F4A7C15))
-    return words.text[first], words.starts[first], np.add.reduceat(weighed, first), words.offsets
-
-
-def _windows(text: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first row of every window that lies within one text, and the window's hash."""
-    if len(text) < WINDOW:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    n = len(text) - WINDOW + 1
-    joined = hashes[:n].copy()
-    for i in range(1, WINDOW):
-        joined = mixed(joined * np.uint64(0x2545F4914F6CDD1D) + hashes[i:n + i])
-    whole = np.flatnonzero(text[:n] == text[WINDOW - 1:])
-    return whole, joined[whole]
+    line = np.cumsum(fresh) - 1
+    long = np.bincount(line) > WHOLE
+    hashes = span_hashes(words.data, words.starts, words.ends)
+    if len(line) >= REACH:
+        within = (line[:len(line) - REACH + 1] == line[REACH - 1:]) & long[line[REACH - 1:]]
+        fresh[_smallest(hashes, REACH)[within]] = True
+    first = np.flatnonzero(fresh)
+    n_words = np.diff(first, append=len(line))
+    place = (np.arange(len(line)) - np.repeat(first, n_words)).astype(np.uint64)
+    row_hashes = np.add.reduceat(mixed(hashes + place * np.uint64(0x9E3779B97F4A7C15)), first)
+    text = words.text[first]
+    held = np.append(0, np.cumsum(np.where(long[line[first]], n_words, WINDOW // 3)))
+    after = np.searchsorted(held, held[:-1] + WINDOW)
+    after[after > np.searchsorted(text, text, side="right")] = 0
+    return Rows(text, words.starts[first], row_hashes, after, words.offsets)
+
+
+def _windows(rows: Rows) -> tuple[np.ndarray, np.ndarray]:
+    """The first row of every window, and the window's hash."""
+    first = np.flatnonzero(rows.after)
+    joined, going, i = rows.hash[first], np.arange(len(first)), 1
+    while len(going := going[first[going] + i < rows.after[first[going]]]):
+        joined[going] = mixed(joined[going] * np.uint64(0x2545F4914F6CDD1D) + rows.hash[first[going] + i])
+        i += 1
+    return first, joined
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """``_key, rows``: for every text with later occurrences, the first rows of those windows.
 
-    The order of occurrences is that of doc_id (null last), text hash and row.  The first one is
+    ``_key`` is a hash of id and text.  Occurrences are ordered by doc_id (null last), key and row.  The first one is
     found by a minimum that combines map-side, so a window that very many texts share costs one
     entry per task; the join that follows has one row per window on its other side.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 0):
-                text, _, hashes, _ = _rows(batch.column(0))
-                row, window = _windows(text, hashes)
-                number = row - np.searchsorted(text, text[row]) if len(row) else row
+                found = _rows(batch.column(0))
+                row, window = _windows(found)
+                text = found.text[row]
+                number = row - np.searchsorted(found.text, text)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(1).take(pa.array(text[row])), pa.array(number.astype(np.int32)), pa.array(window.view(np.int64))],
-                    names=["_key", "row", "window"])
-
-    rows = docs.select("text", "_key")
-    found = rows.mapInArrow(find, f"_key {rows.schema['_key'].dataType.simpleString()}, row int, window long")
-    first = found.groupBy("window").agg(F.min(F.struct("_key", "row")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    later = found.join(first, "window").filter(F.struct("_key", "row") != F.col("first"))
+                    batch.column(1).take(pa.array(text)), batch.column(2).take(pa.array(text)), pa.array(number.astype(np.int32)),
+                    pa.array(window.view(np.int64))], names=["_key", "doc_id", "row", "window"])
+
+    rows = docs.select("text", "_key", "doc_id")
+    found = rows.mapInArrow(find, f"_key long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, row int, window long")
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_key", "row")
+    first = found.groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    later = found.select("window", "_key", "row").join(first, "window").filter(
+        (F.col("_key") != F.col("first._key")) | (F.col("row") != F.col("first.row")))
     return later.groupBy("_key").agg(F.collect_set("row").alias("rows"))
 
 
@@ -81,26 +120,25 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with cleaned ``text``, and ``n_rows, n_removed`` (int).
 
     A text in which nothing repeats comes back as it was, null included.  Wholly repeated rows
-    (id and text) count as one text and are cut alike.  Texts of under three rows are never cut.
+    (id and text) count as one text and are cut alike.  Texts too short for a window are never cut.
     """
-    key = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    rows = docs.withColumn("_key", key)
+    rows = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     keep = [c for c in docs.columns if c not in ("text", "n_rows", "n_removed")]
     joined = rows.join(repeated_windows(rows), "_key", "left").select("text", "rows", *[F.col(f"`{c}`") for c in keep])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, 0):
-                text, start, _, offsets = _rows(batch.column(0))
-                bounds = np.searchsorted(text, np.arange(len(batch) + 1))
+                rows = _rows(batch.column(0))
+                bounds = np.searchsorted(rows.text, np.arange(len(batch) + 1))
                 texts, removed = batch.column(0).to_pylist(), np.zeros(len(batch), dtype=np.int32)
                 for i, found in enumerate(batch.column(1).to_pylist()):
                     if found:
-                        covered = np.zeros(bounds[i + 1] - bounds[i], dtype=bool)
-                        for w in range(WINDOW):
-                            covered[np.array(found) + w] = True
+                        first, n = np.array(found), bounds[i + 1] - bounds[i]
+                        after = rows.after[bounds[i] + first] - bounds[i]
+                        covered = np.cumsum(np.bincount(first, minlength=n + 1) - np.bincount(after, minlength=n + 1))[:n] > 0
                         raw = texts[i].encode()
-                        at = np.append(start[bounds[i]:bounds[i + 1]] - offsets[i], len(raw)).tolist()
+                        at = np.append(rows.start[bounds[i]:bounds[i + 1]] - rows.offsets[i], len(raw)).tolist()
                         texts[i] = (raw[:at[0]] + b"".join(raw[a:b] for a, b, c in zip(at, at[1:], covered) if not c)).decode()
                         removed[i] = covered.sum()
                 yield pa.RecordBatch.from_arrays(

@@ -148,6 +148,30 @@ def test_repeated_passages_are_cut_once(spark, empty):
     assert line_dedup.without_repeats(empty).count() == 0
 
 
+def test_passages_within_lines_are_found_at_any_offset(spark):
+    """Passages of 51 words that start at word 0, 1, 2, ... of one long line, between words of their own."""
+    rng = random.Random(6)
+    passages = [[f"p{i}n{rng.randrange(10**6)}" for _ in range(51)] for i in range(8)]
+    own = lambda n: [f"o{rng.getrandbits(60)}" for _ in range(n)]
+    lines = [(own(n), passages[n % 8], own(40 - n)) for n in range(40)]
+    docs = spark.createDataFrame([(i, " ".join(a + p + b)) for i, (a, p, b) in enumerate(lines)], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"].split() for r in line_dedup.without_repeats(docs).collect()}
+    for i, (a, p, b) in enumerate(lines):
+        left = [w for w in got[i] if w in set(p)]
+        assert [w for w in got[i] if w not in set(p)] == a + b
+        assert left == p if i < 8 else len(left) <= 27
+
+
+def test_short_phrases_stay(spark):
+    """A phrase of 23 words within long lines is no repeated passage."""
+    rng = random.Random(7)
+    own = lambda n: " ".join(f"o{rng.getrandbits(60)}" for _ in range(n))
+    phrase = own(23)
+    texts = [f"{own(n)} {phrase} {own(30)}" for n in range(1, 30)]
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    assert {r["text"] for r in line_dedup.without_repeats(docs).collect()} == set(texts)
+
+
 def test_mix_meets_targets_within_limits(spark, docs, empty, rows):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), ("c", 1000), (None, 10)], "source string, source_size long")
     got = {r["source"]: r["target"] for r in source_mix.targets(sizes).collect()}
