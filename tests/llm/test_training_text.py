@@ -204,6 +204,19 @@ def test_licence_phrases_and_suppression(spark):
                    3: (0, None, None, "", ""), 4: (0, None, None, "", "")}
 
 
+def test_licence_identifiers_addresses_and_bodies(spark):
+    """Notices that don't spell out a licence's name."""
+    notices = {
+        "under GPLv3.": "gpl-3.0", "LGPLv2.1+": "lgpl-2.1", "AGPL3": "agpl-3.0", "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2.0", "SPDX-License-Identifier: (MIT OR GPL-2.0-or-later)": "gpl-2.0,mit",
+        "see https://creativecommons.org/licenses/by/4.0/": "cc-by-4.0", "https://opensource.org/licenses/BSD-3-Clause": "bsd-3-clause",
+        "Permission is hereby granted, free of charge": "mit", "Redistribution and use in source and binary forms": "bsd",
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of it": "agpl-3.0",
+        "Redistribution of goods, and use of permits by committee": ""}
+    docs = spark.createDataFrame(enumerate(notices), "doc_id long, text string")
+    assert {r["text"]: r["labels"] for r in license_scan.scan(docs).collect()} == notices
+
+
 def test_tool_calls_are_ordered_and_checked(spark):
     """The calls are made up for the test."""
     calls = spark.createDataFrame([
