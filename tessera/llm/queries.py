@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontaminate, license_scan, line_dedup, lm_scoring, quality_rules, simhash_dedup,
-                         source_mix, token_files, url_rules)
+from tessera.llm import (collocations, decontaminate, license_scan, line_dedup, lm_scoring, quality_model, quality_rules,
+                         simhash_dedup, source_mix, token_files, url_rules, whitening)
 from tessera.sources.tables import read_table
 
 #: The tokenizer file within the folder that TOKENIZER_DIR names, and the id that ends a text.
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
+#: The probability from which a document counts as good.
+GOOD_QUALITY = 0.7
+
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
@@ -53,10 +56,14 @@ def token_files_report(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.with_checksums(rows)
 
 
+def _remainder(doc_id: str, parts: int) -> Column:
+    """A repeatable number from 0 to ``parts`` - 1 for every document."""
+    return F.pmod(F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))), F.lit(parts)).cast("int")
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probabilities of all documents under a model that one seventh of them is kept from."""
-    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(7)) == 2
-    scored = lm_scoring.score(read_table(spark, folder, "documents"), ~held_out)
+    scored = lm_scoring.score(read_table(spark, folder, "documents"), _remainder("doc_id", 7) != 2)
     return scored.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
@@ -73,3 +80,21 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence phrases and the licences that the signature rules detect in every document."""
     return license_scan.scan(read_table(spark, folder, "documents").select("doc_id", "text")).drop("text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that a document is of good quality, learned from three quarters of the labels."""
+    labels = read_table(spark, folder, "labels").filter(_remainder("doc_id", 4) != 2).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_model.score(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", (_remainder("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the sixteen main axes of the distinct ones, with unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases of two and three words that keep together most."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

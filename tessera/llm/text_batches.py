@@ -52,12 +52,12 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return data, offsets - offsets[0]
 
 
-def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
-    """All words of the texts; ``lower`` folds A-Z only."""
+def words_of(texts: pa.Array | pa.ChunkedArray, lower: bool = False, between: np.ndarray = _SPACE) -> Words:
+    """All words of the texts; ``lower`` folds A-Z only, ``between`` marks the bytes outside words."""
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[offsets] = True
     starts = inside.copy()
