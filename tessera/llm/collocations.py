@@ -13,6 +13,7 @@ changes no count.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -78,6 +79,9 @@ def _scan(docs: DataFrame, step: int, shards: int, longest: int, since: dict[int
     """Counts of the phrases that take part in this step, several rows for one phrase.
 
     ``since[k]`` tells for each place in which step a phrase of ``k`` words became frequent."""
+    # Mostly empty tables travel to the tasks packed.
+    packed = {k: zlib.compress(table.tobytes(), 1) for k, table in since.items()}
+
     def whole(length: int, found: list[np.ndarray]) -> pa.RecordBatch:
         head, tail, n = _added(found)
         none = pa.nulls(len(n), pa.string())
@@ -86,6 +90,7 @@ def _scan(docs: DataFrame, step: int, shards: int, longest: int, since: dict[int
             pa.array(n)], names=["length", "head", "tail", "lang", "word", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = {k: np.frombuffer(zlib.decompress(table), dtype=np.uint8) for k, table in packed.items()}
         kept: dict[int, list[list[np.ndarray]]] = {k: [] for k in range(2, longest + 1)}
         for all_texts in batches:
             for batch in slices(all_texts, 0):
