@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -117,6 +118,12 @@ class Encoder:
         return out, offsets
 
 
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that later ones find most pieces known."""
+    return Encoder(path)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, doc_id: str = "doc_id",
                  text: str = "text", keep: tuple[str, ...] = ()) -> None:
     """Encode ``docs`` and write ``part, doc_id, keep..., place, n_tokens, tokens`` to the new
@@ -131,10 +138,10 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, doc_id: s
     names = ["doc_id", *keep]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, place = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        known, part, place = encoder(tokenizer), TaskContext.get().partitionId(), 0
         for whole in batches:
             for batch in slices(whole, 0):
-                ids, offsets = encoder.encode(batch.column(0), end)
+                ids, offsets = known.encode(batch.column(0), end)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(batch), part, dtype=np.int32)), *batch.columns[1:],
                     pa.array(offsets[:-1] + place), pa.array(np.diff(offsets)),

@@ -6,11 +6,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tessera.llm import decontaminate, license_scan, line_dedup, lm_scoring, quality_rules, simhash_dedup, source_mix, token_files, url_rules
 from tessera.llm.tool_calls import linked_calls
 from tessera.operators.graph import connected_components
+from tessera.runtime import fresh_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, passes string, row string"
 WORDS = [f"w{i}x" for i in range(400)]
@@ -100,6 +102,23 @@ def test_token_files_round_trip(docs, empty, rows):
     assert token_files.token_table(empty, path, 1).count() == 0
 
 
+def test_token_files_can_be_read_selectively(spark, docs):
+    """Ids are dictionary or delta encoded, row groups and pages are bounded, and every page is indexed."""
+    path = fresh_path(spark, "token-files")
+    token_files.write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1, keep=("lang",))
+    files = [os.path.join(path, f) for f in os.listdir(path) if f.endswith(".parquet")]
+    for file in files:
+        meta = pq.ParquetFile(file).metadata
+        for group in (meta.row_group(i) for i in range(meta.num_row_groups)):
+            columns = {group.column(i).path_in_schema: group.column(i) for i in range(group.num_columns)}
+            ids = next(c for name, c in columns.items() if name.startswith("tokens"))
+            assert {"RLE_DICTIONARY", "PLAIN_DICTIONARY", "DELTA_BINARY_PACKED"} & set(ids.encodings)
+            assert group.total_byte_size <= 2 * token_files.ROW_GROUP_BYTES
+            assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+    plan = spark.read.parquet(path).select("doc_id", "n_tokens")._jdf.queryExecution().executedPlan().toString()
+    assert "tokens:array" not in plan
+
+
 def test_model_beats_the_base_on_held_out_texts(spark, empty):
     rng = random.Random(2)
     follows = {w: rng.choices(WORDS, k=3) for w in WORDS}
