@@ -144,22 +144,23 @@ def count_phrases(docs: DataFrame, longest: int, least: int, shards: int = SHARD
     ``places`` is a power of two.  More of them keep rare phrases out of larger texts."""
     spark, path = docs.sparkSession, fresh_path(docs.sparkSession, "phrase-counts")
     since: dict[int, np.ndarray] = {}
-    last = step = 0
-    while step < shards or step <= last + shards:
+    # Steps after which the last phrases of a length were found to be frequent: those of one more
+    # word are counted for a full cycle from there.  Words are counted from the start.
+    last, step = {0: -1}, 0
+    counted = lambda k: k - 1 in last and step <= last[k - 1] + shards
+    while any(map(counted, range(1, longest + 1))):
         _scan(docs, step, shards, longest, since).groupBy("length", "head", "tail", "lang", "word").agg(
             F.sum("n").alias("n")).write.parquet(f"{path}/step={step}")
         counts = spark.read.schema(COUNTS).parquet(path)
-        for k in range(1, longest):
-            if k > 1 and k - 1 not in since:
-                break
+        for k in [k for k in range(1, longest) if counted(k)]:
             # At most ``places`` small numbers.
             place = F.col("key").bitwiseAND(F.lit(places - 1)).cast("int").alias("place")
             new = _frequent(counts, k, least).select(place).distinct().toArrow().column("place").to_numpy()
             seen = since.get(k, np.full(places, NEVER, dtype=np.uint8))
             new = new[seen[new] == NEVER]
             if len(new):
-                seen[new] = step
-                since, last = since | {k: seen}, step
+                seen[new] = last[k] = step
+                since[k] = seen
         step += 1
     return counts
 
