@@ -6,16 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+#: JSON as the standard has it, and a place for text that isn't.
+STRICT_JSON = {"columnNameOfCorruptRecord": "bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_one_json_value(text: Column) -> Column:
-    """Whether the whole text is a single JSON value.
+    """Whether the whole text is a single JSON value.  Objects may repeat a key.
 
     Parsers stop at the end of the first value, so text after it shows only when the value
-    stands inside an object and is counted inside an array.  An object that repeats a key is no
-    value unless the session sets spark.sql.variant.allowDuplicateKeys.
+    stands inside an object and is counted inside an array.
     """
-    inside = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    inside = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, bad string", STRICT_JSON)
     single = F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))), F.lit(0)) == 1
-    return F.coalesce(inside & single, F.lit(False))
+    return F.coalesce(inside["bad"].isNull() & single, F.lit(False))
 
 
 def payload_reason(payload: str | Column, required: list[str]) -> Column:

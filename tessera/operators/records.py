@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from tessera.functions.records import decode_fields, payload_reason
 
@@ -114,6 +115,36 @@ def apply_changes(table: DataFrame, changes: DataFrame, key: str = KEY,
     return apply_outcomes(table, outcomes, key, fields), outcomes
 
 
+def state_schema(table: DataFrame, key: str = KEY, fields: list[str] = FIELDS) -> StructType:
+    """The columns of :func:`states_by_batch`."""
+    kinds = [StructField("alive", BooleanType()), *(StructField(f, StringType()) for f in fields)]
+    return StructType([StructField(key, table.schema[key].dataType), StructField("batch_id", LongType()), StructField("change_seq", LongType()),
+                       StructField("inserted_by", LongType()), *kinds])
+
+
+def states_by_batch(table: DataFrame, changes: DataFrame, key: str = KEY, fields: list[str] = FIELDS) -> DataFrame:
+    """How each delivery batch leaves the records that it changes: ``key, batch_id, change_seq,
+    inserted_by, alive, fields...``, with the last change that counted."""
+    outcomes = change_outcomes(table, changes, key, fields).filter(F.col("outcome").isin("inserted", "updated", "deleted"))
+    inserted = F.col("outcome") == "inserted"
+    record = F.when(inserted, new_record_id("change_seq")).otherwise(F.col(key))
+    state = F.struct((F.col("outcome") != "deleted").alias("alive"), *fields)
+    return outcomes.groupBy(record.alias(key), "batch_id").agg(
+        F.max_by(state, "change_seq").alias("__state"), F.max("change_seq").alias("change_seq"),
+        F.max(F.when(inserted, F.col("change_seq"))).alias("inserted_by")).select(key, "batch_id", "change_seq", "inserted_by", "__state.*")
+
+
+def snapshot(table: DataFrame, states: DataFrame, batch_id: int | None = None, key: str = KEY,
+             fields: list[str] = FIELDS) -> DataFrame:
+    """``table`` as the batches up to ``batch_id`` (all by default) left it, from their ``states``."""
+    if batch_id is not None:
+        states = states.filter(F.col("batch_id") <= batch_id)
+    last = states.groupBy(key).agg(F.max_by(F.struct("alive", *fields), "change_seq").alias("__last"), F.max("inserted_by").alias("inserted_by"))
+    known = F.col("__last").isNotNull()
+    return table.select(key, *fields).join(last, key, "full_outer").filter(~known | F.col("__last.alive")).select(
+        key, *[F.when(known, F.col("__last")[f]).otherwise(F.col(f)).alias(f) for f in fields], "inserted_by")
+
+
 def apply_updates(table: DataFrame, changes: DataFrame, key: str = KEY,
                   fields: list[str] = FIELDS) -> tuple[DataFrame, DataFrame]:
     """Only the update requests: ``(updated_records, unknown)``.

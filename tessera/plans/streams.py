@@ -1,6 +1,6 @@
 """Streaming queries: each table is read as a file stream and processed until caught up.
 
-``out`` is the stream's own folder (checkpoint, partial results, snapshots); running again
+``out`` is the stream's own folder (checkpoint and results); running again
 with the same ``out`` resumes where the previous run stopped.  By default a fresh folder under
 the shared checkpoint folder is used.
 """
@@ -54,6 +54,16 @@ def conversion_scoring_stream(spark: SparkSession, folder: str, out: str | None
                                       out or fresh_path(spark, "scoring-stream"))
 
 
+def conversion_monitor_stream(spark: SparkSession, folder: str, out: str | None = None,
+                              model_path: str | None = None) -> DataFrame:
+    """Predicted and real conversions per day while visits stream in, by the saved conversion model
+    (fitted and saved first when no model folder is given)."""
+    path = model_path or visits.train_and_save_conversion_model(spark, folder)
+    return incremental.conversion_monitor_stream(
+        spark, _source(folder, "site_visits"), read_table(spark, folder, "site_visits").schema, path,
+        out or fresh_path(spark, "monitor-stream"), visits.FEATURES, visits.LABEL)
+
+
 def book_change_stream(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     schema = read_table(spark, folder, "book_changes").schema
     return incremental.change_log_stream(spark, read_table(spark, folder, "books"), _source(folder, "book_changes"),

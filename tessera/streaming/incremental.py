@@ -1,23 +1,19 @@
-"""Streaming versions of the word count, the inverted index, the rating summary, visit scoring
-and the book change log.
-
-Pattern: a parquet file stream feeds ``foreachBatch``; each micro-batch writes its partial
-result to a new folder under ``<out>/partials`` and then notes it in ``<out>/complete``.  Only
-noted folders are read, and one per batch, so a batch replayed after a failure neither adds its
-rows twice nor touches what an earlier run wrote.  Every ``compact_every`` batches the state so
-far is folded into a base.  The current answer merges the newest base with the later partials;
-it only depends on the set of rows seen, not on how they were cut into batches.
-Progress (source offsets) lives in ``<out>/checkpoint``; restarting with the same ``out``
-resumes after the last committed batch.
+"""Streaming versions of the word count, the inverted index, the rating summaries, visit scoring and
+monitoring, and the book change log.
+
+Aggregates of a stream live in Spark's state store.  Every micro-batch appends the groups that it
+changed to ``<out>/groups``, and the newest row of each group is the current answer: a batch that
+is replayed after a failure adds equal rows.  Streams without groups go to Spark's file sink.
+Progress lives in ``<out>/checkpoint``; running again with the same ``out`` resumes after the last
+committed batch.  Answers depend on the rows seen, not on their order or on how they were cut.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tessera.operators import classify, records, text
 from tessera.operators.ratings import split_valid
@@ -30,139 +26,82 @@ def file_stream(spark: SparkSession, path: str, schema, max_files: int | None =
     return reader.load(path)
 
 
-def run_available(stream: DataFrame, out: str, on_batch) -> None:
+def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; raises if the query failed."""
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-
-
-def _store(df: DataFrame, out: str, name: str, batch_id: int) -> str:
-    """Write what a batch adds to ``name`` to a new folder, note it as complete, and return it."""
-    attempt = uuid.uuid4().hex
-    path = f"{out}/{name}/batch_id={batch_id}/attempt={attempt}"
-    df.write.parquet(path)
-    df.sparkSession.createDataFrame([(name, batch_id, attempt)], "name string, batch_id long, attempt string") \
-        .coalesce(1).write.mode("append").parquet(f"{out}/complete")
-    return path
-
-
-def stored(spark: SparkSession, out: str, name: str, after: int = -1, before: int | None = None) -> dict[int, str]:
-    """The complete folder of every batch that added to ``name``, by batch id: one short row per
-    batch.  Of the folders of a replayed batch, which hold the same rows, one is taken."""
-    try:
-        notes = spark.read.parquet(f"{out}/complete")
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return {}
-    notes = notes.filter((F.col("name") == name) & (F.col("batch_id") > after))
-    if before is not None:
-        notes = notes.filter(F.col("batch_id") < before)
-    chosen = notes.groupBy("batch_id").agg(F.min("attempt").alias("attempt")).collect()
-    return {r["batch_id"]: f"{out}/{name}/batch_id={r['batch_id']}/attempt={r['attempt']}" for r in chosen}
-
-
-def read_stored(spark: SparkSession, folders: dict[int, str], schema) -> DataFrame:
-    """The rows of all ``folders``."""
-    return spark.read.schema(schema).parquet(*folders.values()) if folders else spark.createDataFrame([], schema)
-
-
-COMPACT_EVERY = 50
-
-
-def _state(spark: SparkSession, out: str, columns: str, merge) -> DataFrame:
-    """Merged state: the newest base plus the partials of later batches."""
-    bases = stored(spark, out, "base")
-    upto = max(bases, default=-1)
-    newer = read_stored(spark, stored(spark, out, "partials", after=upto), columns)
-    return merge(spark.read.schema(columns).parquet(bases[upto]).unionByName(newer) if bases else newer)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def _add_partial(part: DataFrame, out: str, batch_id: int, columns: str, merge, every: int) -> None:
-    """Write a batch's partial result; every ``every`` batches fold everything so far into a
-    new base, so reading the state touches one base and fewer than ``every`` partials."""
-    _store(part, out, "partials", batch_id)
-    if every and (batch_id + 1) % every == 0:
-        _store(_state(part.sparkSession, out, columns, merge), out, "base", batch_id)
+def appended(rows: DataFrame, out: str, name: str, checkpoint: str) -> DataFrame:
+    """All rows that the stream gave so far, each once, stored in ``<out>/<name>``."""
+    run_available(rows.writeStream.format("parquet").outputMode("append").option("path", f"{out}/{name}"), f"{out}/{checkpoint}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{out}/{name}")
 
 
-def _sum_counts(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("word").agg(F.sum("n").cast("long").alias("n"))
+def _table(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Start an empty table for batches to append to, unless there is one."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
-def _distinct_postings(rows: DataFrame) -> DataFrame:
-    return rows.select("word", "doc", "pos").distinct()
+def current_groups(groups: DataFrame, keys: list[str], out: str) -> DataFrame:
+    """Run an aggregation of a stream and return its groups over everything processed."""
+    spark, schema = groups.sparkSession, StructType([*groups.schema, StructField("_batch", LongType())])
+    path = f"{out}/groups"
+    _table(spark, path, schema)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
-def _sum_ratings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("movie_id").agg(F.sum("n").cast("long").alias("n"), F.sum("s").alias("s"))
+    run_available(groups.writeStream.outputMode("update").foreachBatch(add), f"{out}/checkpoint")
+    values = [c for c in groups.columns if c not in keys]
+    newest = spark.read.schema(schema).parquet(path).groupBy(*keys).agg(F.max_by(F.struct(*values), "_batch").alias("_newest"))
+    return newest.select(*keys, "_newest.*")
 
 
-def word_count_stream(spark: SparkSession, source: str, schema, out: str,
-                      max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def word_count_stream(spark: SparkSession, source: str, schema, out: str, max_files: int | None = None) -> DataFrame:
     """Count words of streamed text lines; returns ``word, n`` over everything processed."""
-    columns = "word string, n long"
+    return current_groups(text.word_count(text.tokenize(file_stream(spark, source, schema, max_files))), ["word"], out)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = text.word_count(text.tokenize(batch))
-        _add_partial(part, out, batch_id, columns, _sum_counts, compact_every)
 
-    run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    return _state(spark, out, columns, _sum_counts)
-
-
-def inverted_index_stream(spark: SparkSession, source: str, schema, out: str,
-                          max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def inverted_index_stream(spark: SparkSession, source: str, schema, out: str, max_files: int | None = None) -> DataFrame:
     """Maintain the positional index of streamed lines; returns ``word, n_postings, postings``."""
-    columns = "word string, doc string, pos int"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = text.postings_long(text.tokenize(batch)).select("word", "doc", F.col("pos").cast("int"))
-        _add_partial(part, out, batch_id, columns, _distinct_postings, compact_every)
+    tokens = text.tokenize(file_stream(spark, source, schema, max_files))
+    postings = text.postings_long(tokens).select("word", "doc", F.col("pos").cast("int"))
+    return text.inverted_index(appended(postings, out, "postings", "checkpoint"))
 
-    run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    return text.inverted_index(_state(spark, out, columns, _distinct_postings))
 
-
-def rating_stats_stream(spark: SparkSession, source: str, schema, out: str,
-                        max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def rating_stats_stream(spark: SparkSession, source: str, schema, out: str, max_files: int | None = None) -> DataFrame:
     """Per-movie count and mean of streamed valid ratings; late rows count like any other.
     Invalid rows are kept under ``<out>/rejected`` with their reason."""
-    columns = "movie_id long, n long, s double"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, invalid = split_valid(batch)
-        sums = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"),
-                                             F.sum(F.col("rating").cast("double")).alias("s"))
-        _add_partial(sums, out, batch_id, columns, _sum_ratings, compact_every)
-        _store(invalid, out, "rejected", batch_id)
-
-    run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    state = _state(spark, out, columns, _sum_ratings)
-    return state.select("movie_id", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating"))
+    valid, invalid = split_valid(file_stream(spark, source, schema, max_files))
+    appended(invalid, out, "rejected", "rejected-checkpoint")
+    stats = valid.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg(F.col("rating").cast("double")).alias("avg_rating"))
+    return current_groups(stats, ["movie_id"], out)
 
 
-def _latest_ratings(rows: DataFrame) -> DataFrame:
-    """The newest rating of each user and movie: no time is earliest, the highest wins a tie."""
-    return rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("last")) \
-        .select("user_id", "movie_id", "last.rating", "last.rated_at")
-
-
-def current_ratings_stream(spark: SparkSession, source: str, schema, out: str,
-                           max_files: int | None = None, compact_every: int = COMPACT_EVERY) -> DataFrame:
+def current_ratings_stream(spark: SparkSession, source: str, schema, out: str, max_files: int | None = None) -> DataFrame:
     """``user_id, movie_id, rating, rated_at``: each user's current rating of each movie.  Late
-    rows never replace newer ones, and invalid rows change nothing."""
-    columns = f"user_id long, movie_id long, rating float, rated_at {schema['rated_at'].dataType.simpleString()}"
+    rows never replace newer ones (no time is earliest, the highest wins a tie), and invalid rows
+    change nothing."""
+    valid, _ = split_valid(file_stream(spark, source, schema, max_files))
+    last = valid.groupBy("user_id", "movie_id").agg(F.max(F.struct("rated_at", "rating")).alias("last"))
+    return current_groups(last, ["user_id", "movie_id"], out).select("user_id", "movie_id", "last.rating", "last.rated_at")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        _add_partial(_latest_ratings(split_valid(batch)[0]), out, batch_id, columns, _latest_ratings, compact_every)
 
-    run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    return _state(spark, out, columns, _latest_ratings)
+def conversion_monitor_stream(spark: SparkSession, source: str, schema, model_path: str, out: str, features: list[str], label: str,
+                              key: str = "visit_id", time: str = "visited_at", max_files: int | None = None) -> DataFrame:
+    """``day, visits, conversions, predicted, hits, mean_probability``: how a saved model's
+    predictions compare with what visitors did, per day of ``time``.
+
+    A visit that arrives again counts once, however much later: the state store keeps the keys of
+    all visits.  Rows without all measures are left out.
+    """
+    rows = classify.complete_rows(file_stream(spark, source, schema, max_files), [*features, label], key)
+    scored = classify.score(classify.load_model(model_path), rows)
+    count = lambda c: F.sum(c.cast("long"))
+    days = scored.groupBy(F.to_date(time).alias("day")).agg(
+        F.count(F.lit(1)).alias("visits"), count(F.col(label)).alias("conversions"), count(F.col("prediction")).alias("predicted"),
+        count(F.col(label) * F.col("prediction")).alias("hits"), F.avg("probability").alias("mean_probability"))
+    return current_groups(days, ["day"], out)
 
 
 def scoring_stream(spark: SparkSession, source: str, schema, model_path: str, out: str,
@@ -171,46 +110,47 @@ def scoring_stream(spark: SparkSession, source: str, schema, model_path: str, ou
 
     The model is loaded once, on the driver, and applied as a column expression; the file
     sink's commit log makes the output exactly-once across restarts."""
-    model = classify.load_model(model_path)
-    stream = file_stream(spark, source, schema, max_files)
-    scored = classify.score(model, stream).select(key, "probability", F.col("prediction").cast("int"))
-    query = (scored.writeStream.format("parquet").outputMode("append")
-             .option("path", f"{out}/scores").option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
-    return spark.read.parquet(f"{out}/scores")
+    scored = classify.score(classify.load_model(model_path), file_stream(spark, source, schema, max_files))
+    return appended(scored.select(key, "probability", F.col("prediction").cast("int")), out, "scores", "checkpoint")
 
 
 def change_log_stream(spark: SparkSession, base: DataFrame, source: str, schema, out: str,
                       max_files: int | None = None) -> DataFrame:
-    """Keep a record table current under streamed ordered changes.
+    """Keep a record table current under streamed ordered changes; returns the newest snapshot.
 
-    Each micro-batch stores the changes that no earlier one held, applies them to the previous
-    snapshot and stores a new one; a replayed micro-batch builds the same snapshot from the same
-    predecessor.  If a change arrives after a later one was applied, all stored changes are
-    applied to ``base`` again, in their order.  Returns the newest snapshot.
+    Every delivery batch (``batch_id``) of the changes gets a snapshot, whatever micro-batches Spark
+    makes.  It is stored as the records that the batch changed, so it costs no more than they do;
+    :func:`snapshot` puts it together.  A change that arrives after a later one was applied makes
+    the stream apply all changes to ``base`` again, in their order.
     """
-    first = base.withColumn("inserted_by", F.lit(None).cast("long"))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = read_stored(spark, stored(spark, out, "changes", before=batch_id), batch.schema)
+    marks = [StructField("_micro", LongType()), StructField("_run", LongType())]
+    stored = {"changes": StructType([*schema, *marks]), "states": StructType([*records.state_schema(base), *marks])}
+    for name, columns in stored.items():
+        _table(spark, f"{out}/{name}", columns)
+
+    def add(batch: DataFrame, micro: int) -> None:
+        # What an interrupted attempt at this micro-batch left behind isn't looked at.
+        seen, known = (spark.read.schema(columns).parquet(f"{out}/{name}").filter(F.col("_micro") < micro) for name, columns in stored.items())
         fresh = batch.join(seen.select("change_seq"), "change_seq", "left_anti").select(*batch.columns)
-        fresh = spark.read.schema(batch.schema).parquet(_store(fresh, out, "changes", batch_id))
-        applied, arrived = seen.agg(F.max("change_seq")).first()[0], fresh.agg(F.min("change_seq")).first()[0]
-        snapshots = stored(spark, out, "snapshots", before=batch_id)
-        if applied is not None and arrived is not None and arrived < applied:
-            snapshots, fresh = {}, seen.unionByName(fresh)
-        current = spark.read.parquet(snapshots[max(snapshots)]) if snapshots else first
-        table, _ = records.apply_changes(current.drop("inserted_by"), fresh)
-        if snapshots:
-            kept = current.select("book_id", "inserted_by").filter(F.col("inserted_by").isNotNull())
-            table = (table.alias("t").join(kept.alias("k"), "book_id", "left")
-                     .select("book_id", *records.FIELDS,
-                             F.coalesce(F.col("t.inserted_by"), F.col("k.inserted_by")).alias("inserted_by")))
-        _store(table, out, "snapshots", batch_id)
-
-    run_available(file_stream(spark, source, schema, max_files), out, on_batch)
-    snapshots = stored(spark, out, "snapshots")
-    return spark.read.parquet(snapshots[max(snapshots)]) if snapshots else first
+        applied, run = seen.agg(F.max("change_seq"), F.max("_run")).first()
+        arrived = fresh.agg(F.min("change_seq")).first()[0]
+        if arrived is None:
+            return
+        tag = lambda df, run: df.withColumn("_micro", F.lit(micro).cast("long")).withColumn("_run", F.lit(run).cast("long"))
+        if applied is not None and arrived < applied:
+            run, current, changes = micro, base, seen.select(*batch.columns).unionByName(fresh)
+        else:
+            run = run or 0
+            current, changes = records.snapshot(base, known.filter(F.col("_run") == run)), fresh
+        tag(records.states_by_batch(current, changes), run).write.mode("append").parquet(f"{out}/states")
+        tag(fresh, run).write.mode("append").parquet(f"{out}/changes")
+
+    run_available(file_stream(spark, source, schema, max_files).writeStream.foreachBatch(add), f"{out}/checkpoint")
+    return snapshot(base, out)
+
+
+def snapshot(base: DataFrame, out: str, batch_id: int | None = None) -> DataFrame:
+    """The record table after a delivery batch (by default the last one) of a change log stream."""
+    states = base.sparkSession.read.parquet(f"{out}/states")
+    last_run = states.agg(F.max("_run")).first()[0]
+    return records.snapshot(base, states.filter(F.col("_run") == (last_run or 0)), batch_id)

@@ -2,7 +2,9 @@ import json
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.functions.records import is_one_json_value, payload_reason
 from tessera.operators import replies as ops
 from tessera.plans import replies as plans
 from tests.oracle import assert_rows_equal, spark_rows
@@ -86,3 +88,14 @@ def test_ingredient_pairs(spark):
     table = spark.createDataFrame(list(enumerate(replies)), "reply_id long, reply_text string")
     got = {(r.first, r.second): (r.n_recipes, r.lift) for r in ops.ingredient_pairs(table).collect()}
     assert got == {("a", "b"): (2, 2.0), ("a", "c"): (1, 1.0), ("b", "c"): (1, 1.0)}
+
+
+def test_json_values_may_repeat_a_key(spark):
+    """The texts are made up for the test; a strict parser takes the ones marked True."""
+    texts = {'{"a": 1, "a": 2}': True, '[{"a": 1, "a": [2]}]': True, "[1]\n": True, "{'a': 1}": False, "1] [2": False, '{"a": 1} x': False,
+             "[1,]": False, "NaN": False, "": False, '1}{"v": 1': False}
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert {r.t: r.v for r in df.select("t", is_one_json_value(F.col("t")).alias("v")).collect()} == texts
+    payload = '{"book_name": "x", "book_name": "y", "book_author": null, "isbn": "1"}'
+    [row] = spark.createDataFrame([(payload,)], "p string").select(payload_reason("p", ["book_name", "book_author", "isbn"]).alias("r")).collect()
+    assert row.r is None

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.operators import records
 from tessera.plans import books, ratings, text, visits
 from tessera.plans import streams as plans
 from tessera.streaming import incremental
@@ -73,7 +74,7 @@ def test_current_ratings_stream_takes_late_rows(spark, odd, tmp_path):
     inbox, out = _stage(tmp_path, "inbox"), str(tmp_path / "out")
     for upto in (1, 3):
         _feed(spark, inbox, src, upto, rows.schema)
-        got = incremental.current_ratings_stream(spark, f"{inbox}/*/*.parquet", rows.schema, out, max_files=1, compact_every=2)
+        got = incremental.current_ratings_stream(spark, f"{inbox}/*/*.parquet", rows.schema, out, max_files=1)
     assert_rows_equal(spark_rows(got), duckdb_rows(ratings.CURRENT_RATINGS_SQL, odd))
 
 
@@ -113,20 +114,43 @@ def test_registered_streams_on_whole_tables(spark, tiny):
     assert plans.book_change_stream(spark, tiny).count() > 0
 
 
-def test_compaction_keeps_answers(spark, sf, tmp_path):
-    lines = spark.read.parquet(f"{sf}/text_lines.parquet")
-    src = _split_into_files(spark, lines, _stage(tmp_path, "src"), 5, ["file_path", "byte_offset"])
-    inbox = _stage(tmp_path, "inbox")
-    out_wc, out_ix = str(tmp_path / "wc"), str(tmp_path / "ix")
-    files = f"{inbox}/*/*.parquet"
-    _feed(spark, inbox, src, 3, lines.schema)
-    incremental.word_count_stream(spark, files, lines.schema, out_wc, max_files=1, compact_every=2)
-    _feed(spark, inbox, src, 5, lines.schema)
-    wc = incremental.word_count_stream(spark, files, lines.schema, out_wc, max_files=1, compact_every=2)
-    ix = incremental.inverted_index_stream(spark, files, lines.schema, out_ix, max_files=1, compact_every=2)
-    assert sorted(incremental.stored(spark, out_wc, "base")) == [1, 3]
-    assert_rows_equal(spark_rows(wc), spark_rows(text.word_count_job(spark, sf)))
-    assert_rows_equal(spark_rows(ix), spark_rows(text.inverted_index_job(spark, sf)))
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_monitor_counts_each_visit_once_in_any_order(spark, request, folder, tmp_path):
+    """Visits arrive latest first, in several runs, and the first file arrives again at the end."""
+    path = request.getfixturevalue(folder)
+    model = visits.train_and_save_conversion_model(spark, path, str(tmp_path / "model"))
+    rows = visits.visits(spark, path)
+    src = _split_into_files(spark, rows, _stage(tmp_path, "src"), 4, [F.col("visited_at").desc(), "visit_id"])
+    inbox, out = _stage(tmp_path, "inbox"), str(tmp_path / "out")
+    run = lambda: incremental.conversion_monitor_stream(
+        spark, f"{inbox}/*/*.parquet", rows.schema, model, out, visits.FEATURES, visits.LABEL, max_files=1)
+    for upto in (1, 3, 4):
+        _feed(spark, inbox, src, upto, rows.schema)
+        run()
+    rows.sparkSession.read.parquet(src[0]).coalesce(1).write.parquet(f"{inbox}/again")
+    got = {r["day"]: r for r in run().collect()}
+    table = visits.score_visits(spark, visits.model_rows(spark, path), model).join(visits.model_rows(spark, path), "visit_id").toPandas()
+    days = table.groupby(table["visited_at"].dt.date)
+    assert set(got) == set(days.groups)
+    for day, t in days:
+        r = got[day]
+        assert (r["visits"], r["conversions"], r["predicted"]) == (len(t), t["converted"].sum(), t["prediction"].sum())
+        assert r["hits"] == (t["converted"] * t["prediction"]).sum() and abs(r["mean_probability"] - t["probability"].mean()) < 1e-12
+
+
+def test_every_delivery_batch_has_its_snapshot(spark, tiny, odd, tmp_path):
+    """However Spark cuts the stream, the table after a delivery batch is that of all changes up to it."""
+    for n, folder in enumerate((tiny, odd)):
+        changes, base = spark.read.parquet(f"{folder}/book_changes.parquet"), books.books(spark, folder)
+        src = _split_into_files(spark, changes, _stage(tmp_path, f"src{n}"), 4, ["change_seq", "batch_id"])
+        inbox, out = _stage(tmp_path, f"inbox{n}"), str(tmp_path / f"out{n}")
+        for upto in (2, 4):
+            _feed(spark, inbox, src, upto, changes.schema)
+            incremental.change_log_stream(spark, base, f"{inbox}/*/*.parquet", changes.schema, out, max_files=1)
+        ids = sorted(r[0] for r in changes.select("batch_id").distinct().collect())
+        for batch_id in {ids[0], ids[len(ids) // 2], ids[-1]}:
+            want, _ = records.apply_changes(base, changes.filter(F.col("batch_id") <= batch_id))
+            assert_rows_equal(spark_rows(incremental.snapshot(base, out, batch_id)), spark_rows(want))
 
 
 def test_late_changes_are_applied_in_their_order(spark, tiny, tmp_path):
@@ -141,16 +165,21 @@ def test_late_changes_are_applied_in_their_order(spark, tiny, tmp_path):
 
 
 def test_replayed_batch_counts_once_and_keeps_earlier_files(spark, tmp_path):
-    out, columns = str(tmp_path / "out"), "word string, n long"
-    part = lambda *rows: spark.createDataFrame(rows, columns)
-    add = lambda df, batch_id: incremental._add_partial(df, out, batch_id, columns, incremental._sum_counts, 2)
-    add(part(("a", 1), ("b", 1)), 0)
-    # Left by a run that was lost before it could note them as complete.
-    part(("a", 1)).write.parquet(f"{out}/base/batch_id=1/attempt=lost")
-    part(("a", 3)).write.parquet(f"{out}/partials/batch_id=1/attempt=lost")
-    before = {p for p in (tmp_path / "out").rglob("*.parquet")}
-    add(part(("a", 5)), 1)
-    add(part(("a", 5)), 1)
-    state = incremental._state(spark, out, columns, incremental._sum_counts)
-    assert {tuple(r) for r in state.collect()} == {("a", 6), ("b", 1)}
-    assert all(p.exists() for p in before)
+    """The last batch of a stream is forgotten, as if the run had been lost before it was committed."""
+    rows = [spark.createDataFrame([(w,) for w in words], "word string") for words in ("ab", "aaa", "bc")]
+    for i, df in enumerate(rows):
+        df.coalesce(1).write.parquet(str(tmp_path / "in" / f"{i}"))
+    out = str(tmp_path / "out")
+
+    def run():
+        stream = incremental.file_stream(spark, f"{tmp_path}/in/*/*.parquet", "word string", 1)
+        return incremental.current_groups(stream.groupBy("word").agg(F.count(F.lit(1)).alias("n")), ["word"], out)
+
+    want = {("a", 4), ("b", 2), ("c", 1)}
+    assert {tuple(r) for r in run().collect()} == want
+    before = set((tmp_path / "out" / "groups").rglob("*.parquet"))
+    commits = tmp_path / "out" / "checkpoint" / "commits"
+    for name in ("2", ".2.crc"):
+        (commits / name).unlink()
+    assert {tuple(r) for r in run().collect()} == want
+    assert before < set((tmp_path / "out" / "groups").rglob("*.parquet"))
