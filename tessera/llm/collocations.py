@@ -150,7 +150,7 @@ def count_phrases(docs: DataFrame, longest: int, least: int, shards: int = SHARD
     counted = lambda k: k - 1 in last and step <= last[k - 1] + shards
     while any(map(counted, range(1, longest + 1))):
         _scan(docs, step, shards, longest, since).groupBy("length", "head", "tail", "lang", "word").agg(
-            F.sum("n").alias("n")).write.parquet(f"{path}/step={step}")
+            F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{path}/step={step}")
         counts = spark.read.schema(COUNTS).parquet(path)
         for k in [k for k in range(1, longest) if counted(k)]:
             # At most ``places`` small numbers.

@@ -103,7 +103,8 @@ def matches(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that hold no item."""
-    found = cut_lineage(matches(docs, items).select("_row").distinct())
-    return docs.withColumn("_row", _row_key("doc_id", "text")).join(_small(found), "_row", "left_anti").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    """The rows of ``docs`` that hold no item.  Null texts hold none, all rows of a leaking id and text
+    go, and an empty table of either kind changes nothing."""
+    found = cut_lineage(matches(docs, items).select(F.col("_row").alias("at")).distinct())
+    rows = docs.select(_row_key("doc_id", "text").alias("at"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    return rows.join(_small(found), "at", "left_anti").select("row.*")

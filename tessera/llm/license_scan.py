@@ -195,6 +195,10 @@ def _resolved(found: Column) -> Column:
     return F.aggregate(found, F.filter(found, lambda x: F.lit(False)), step)
 
 
+#: What the scan adds to a table.
+RESULTS = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")
+
+
 def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words, n_base, first_word, last_word`` (long), ``base_labels, labels``
     (comma-joined) and ``score``.
@@ -202,10 +206,14 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     ``n_base`` counts the places where one of the fixed phrases stands; ``first_word`` and
     ``last_word`` are the first and last of these (null without one).  ``labels`` adds what the
     rules find, and ``score`` is the confidence of the surest rule (0 without one).  A null text
-    is empty.  Works within each row, so repeated rows and ties need no care.
+    is empty.  Works within each row, so repeated rows and ties need no care.  Columns of the names
+    above are replaced.
     """
     table = rules()
-    body = F.coalesce(F.col(text), F.lit(""))
+    # Numbers stand in for the names of the given columns, which may be anything.
+    names = [c for c in docs.columns if c not in RESULTS]
+    docs = docs.select(F.col(f"`{text}`").alias("_text"), *[F.col(f"`{c}`").alias(f"{i}") for i, c in enumerate(names)])
+    body = F.coalesce("_text", F.lit(""))
     lower = F.translate(F.regexp_replace(body, f"[{BREAK}]+", " "), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     df = docs.withColumn("n_words", F.size(F.filter(F.split(body, f"[{BREAK}]+", -1), lambda w: w != "")).cast("long"))
     df = df.withColumn("_lower", F.lower(body))
@@ -236,4 +244,4 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
         "base_labels": joined(labels("_base")),
         "labels": joined(F.concat(labels("_base"), labels("_found"))),
         "score": F.coalesce(F.array_max(F.transform("_found", lambda x: x["sure"])), F.lit(0.0)),
-    }).drop("_lower", "_words", "_base", "_tried", "_found")
+    }).select(*[F.col(f"`{i}`").alias(c) for i, c in enumerate(names)], *RESULTS)

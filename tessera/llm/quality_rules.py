@@ -24,7 +24,7 @@ MAX_REPEATED_PERCENT = 20
 FENCES = {"symbols_per_word": 0.35, "capital_share": 0.35, "mean_word": 6.0, "dup_line_share": 0.35}
 SPREADS = 6.0
 SKETCH_SIZE = 800
-MIN_GROUP = 200
+EVEN_GROUP = 200
 MAX_BROADCAST_GROUPS = 20_000
 
 
@@ -88,9 +88,9 @@ def learned_fences(rows: DataFrame) -> DataFrame:
     measured rows with ``lang`` and ``source``.
 
     The sketches merge map-side, so a source that holds a third of all texts sends one sketch
-    per task.  Groups of under ``MIN_GROUP`` texts take the fences of their language.  The
-    result is materialised once, so a recomputed task can't see other fences.  It has one row
-    per (language, source) and is sent to every task only if those are few.
+    per task.  The fewer texts a group has, the more its language's quantiles count beside its own:
+    half at ``EVEN_GROUP`` texts, so one text more or less never decides by itself.  The result is
+    materialised once, so a recomputed task can't see other fences.  It has one row per (language, source) and is sent to every task only if those are few.
     """
     m = rows.select("lang", "source", "n_words", "measures").filter(F.col("n_words") >= MIN_WORDS)
     groups = cut_lineage(m.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[
@@ -99,8 +99,9 @@ def learned_fences(rows: DataFrame) -> DataFrame:
         F.kll_merge_agg_double(c, SKETCH_SIZE).alias(f"all_{c}") for c in FENCES])
 
     def fence(c: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(c)).otherwise(F.col(f"all_{c}"))
-        q = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+        own = F.col("n") / (F.col("n") + EVEN_GROUP)
+        at = lambda sketch, rank: F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(rank))
+        q = lambda rank: own * at(c, rank) + (1 - own) * at(f"all_{c}", rank)
         return (q(0.5) + F.greatest(F.lit(SPREADS) * (q(0.75) - q(0.25)), F.lit(FENCES[c]))).alias(c)
 
     fences = cut_lineage(groups.join(whole, F.col("lang").eqNullSafe(F.col("_lang"))).select(
@@ -132,7 +133,8 @@ def judge(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that pass, with the columns they came with."""
+    """The rows of ``docs`` that pass, with the columns they came with.  Null and empty texts go; an
+    empty table gives an empty one."""
     rows = measured(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), "lang", "source", "text"))
     # A filter on ``kept`` would be pushed below the projections that build the measures and
     # compute them again for every word; one on a generated column stays above them.

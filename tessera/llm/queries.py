@@ -69,7 +69,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the passages that an earlier document, or an earlier place, has."""
-    return line_dedup.without_repeats(read_table(spark, folder, "documents")).select("doc_id", "n_rows", "n_removed", "text")
+    return line_dedup.cut_repeats(read_table(spark, folder, "documents")).select("row.doc_id", "n_rows", "n_removed", "text")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

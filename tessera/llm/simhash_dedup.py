@@ -194,10 +194,10 @@ def keep_one_each(docs: DataFrame, shingle: int, distance: int = MAX_DISTANCE) -
     """``docs`` with one row of each group of near-duplicates: that of the smallest doc_id.
 
     Null ids come last.  If an id is repeated with other texts, the smallest text hash decides;
-    of wholly repeated rows one stays.
+    of wholly repeated rows one stays.  An empty table gives an empty one.
     """
-    row = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
-    rows = docs.withColumn("_row", row)
-    groups = near_duplicates(rows, shingle, distance, keep=("_row",))
-    chosen = groups.groupBy("component").agg(F.min("_row").alias("_row")).select("_row")
-    return rows.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    at = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    rows = docs.select(at.alias("at"), "text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    groups = near_duplicates(rows, shingle, distance, keep=("at",))
+    chosen = groups.groupBy("component").agg(F.min("at").alias("at")).select("at")
+    return rows.select("at", "row").join(chosen, "at", "left_semi").dropDuplicates(["at"]).select("row.*")

@@ -61,8 +61,10 @@ def mix(docs: DataFrame, seed: int = 11, text: str = "text", source: str = "sour
     one; an empty table gives an empty one.  Columns of the names above are replaced.
     """
     key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text))
-    rows = docs.withColumn("size", word_count(text)).withColumn("_key", key).withColumn("_source", F.col(source)) \
-        .withColumn("_part", F.pmod(F.shiftright("_key", 20), F.lit(PARTS)).cast("int"))
+    # Numbers stand in for the names of the given columns, which may be anything.
+    names = [c for c in docs.columns if c not in ("size", "source_size", "target", "passes")]
+    rows = docs.select(*[F.col(f"`{c}`").alias(f"{i}") for i, c in enumerate(names)], word_count(text).alias("size"), key.alias("_key"),
+                       F.col(source).alias("_source")).withColumn("_part", F.pmod(F.shiftright("_key", 20), F.lit(PARTS)).cast("int"))
 
     sums = cut_lineage(rows.groupBy("_source", "_part").agg(F.sum("size").alias("part_size")))
     goals = targets(sums.groupBy(F.col("_source").alias("source")).agg(F.sum("part_size").alias("source_size")))
@@ -77,7 +79,7 @@ def mix(docs: DataFrame, seed: int = 11, text: str = "text", source: str = "sour
     queue = Window.partitionBy("_source", "_part").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def finish_times(df: DataFrame) -> DataFrame:
-        df = df.withColumn("_sum", F.sum("size").over(queue)).drop("source_size", "target").join(
+        df = df.withColumn("_sum", F.sum("size").over(queue)).join(
             parts, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_part") == F.col("_p")))
         return df.withColumn("_finish", F.when(F.col("size") > 0, F.array(*[
             F.ceil((F.col("_start") + F.col("_sum") - F.col("size") / 2 + F.col("source_size") * i) / F.col("target") * TICKS)
@@ -93,8 +95,7 @@ def mix(docs: DataFrame, seed: int = 11, text: str = "text", source: str = "sour
 
     taken = F.size(F.filter(F.coalesce("_finish", F.array().cast("array<long>")), lambda t: t <= last))
     return finish_times(rows).withColumn("passes", taken).select(
-        *[F.col(f"`{c}`") for c in docs.columns if c not in ("size", "source_size", "target", "passes")],
-        "size", "source_size", "target", "passes")
+        *[F.col(f"`{i}`").alias(c) for i, c in enumerate(names)], "size", "source_size", "target", "passes")
 
 
 def mixed_rows(docs: DataFrame, seed: int = 11) -> DataFrame:

@@ -63,7 +63,9 @@ class RuleArray:
         asked = np.fromiter(map(xxhash.xxh64_intdigest, keys), dtype=np.uint64, count=len(keys))
         at = np.searchsorted(self.digests, asked)
         found = np.full(len(keys), -1)
-        for i in np.flatnonzero(np.append(self.digests, np.uint64(0))[at] == asked).tolist():
+        if not len(self.digests):
+            return found
+        for i in np.flatnonzero(self.digests[np.minimum(at, len(self.digests) - 1)] == asked).tolist():
             j = int(at[i])
             while j < len(self.digests) and self.digests[j] == asked[i]:
                 if self.strings[self.bounds[j]:self.bounds[j + 1]].tobytes() == keys[i]:

@@ -167,6 +167,37 @@ def test_repeated_passages_are_cut_once(spark, empty):
     assert line_dedup.without_repeats(empty).count() == 0
 
 
+def _without_repeated_lines(texts):
+    """Texts, in order, without the lines that a repeated run of three lines covers."""
+    seen, out = set(), []
+    for text in texts:
+        lines = text.split("\n")
+        covered, new = set(), []
+        for i in range(len(lines) - 2):
+            run = tuple(lines[i:i + 3])
+            if run in seen:
+                covered |= {i, i + 1, i + 2}
+            seen.add(run)
+        out.append("\n".join(x for i, x in enumerate(lines) if i not in covered))
+    return out
+
+
+@pytest.mark.parametrize("length", [5, 9, 16, 17, 25, 30, 45, 100])
+def test_three_equal_lines_are_cut_whole(spark, length):
+    """Passages of three to five lines of one length, at random places in 60 texts."""
+    rng = random.Random(length)
+    own = lambda n: " ".join(f"o{rng.getrandbits(60)}" for _ in range(n))
+    passages = [[own(length) for _ in range(rng.randint(3, 5))] for _ in range(6)]
+    texts = []
+    for i in range(60):
+        lines = [own(rng.randint(3, 60)) for _ in range(6)]
+        at = rng.randint(0, 6)
+        texts.append("\n".join(lines[:at] + passages[i % 6] + lines[at:]))
+    docs = spark.createDataFrame(enumerate(texts), "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()}
+    assert [got[i].rstrip("\n") for i in range(60)] == [t.rstrip("\n") for t in _without_repeated_lines(texts)]
+
+
 def test_passages_within_lines_are_found_at_any_offset(spark):
     """Passages of 51 words that start at word 0, 1, 2, ... of one long line, between words of their own."""
     rng = random.Random(6)
