@@ -8,6 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.runtime import cut_lineage
+
 
 def complete_rows(df: DataFrame, cols: list[str], key: str | None = None) -> DataFrame:
     """Rows where every column of ``cols`` is set; with ``key``, one row per key (copies of a
@@ -23,26 +25,29 @@ def feature_array(cols: list[str]) -> F.Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def balanced_weights(df: DataFrame, label: str) -> dict:
-    """n / (k x n_c) per class, from a class count of at most k rows."""
-    counts = {r[0]: r[1] for r in df.groupBy(label).count().collect()}
-    n, k = sum(counts.values()), len(counts)
-    return {c: n / (k * m) for c, m in counts.items()}, counts
+def merged_rows(train: DataFrame, features: list[str], label: str) -> DataFrame:
+    """``features..., label, n``: equal training rows merged into one, with their number."""
+    return train.groupBy(*features, label).agg(F.count(F.lit(1)).alias("__n"))
 
 
 def fit_weighted_logistic(train: DataFrame, features: list[str], label: str, c: float = 1.0,
                           max_iter: int = 1000, tol: float = 1e-12) -> PipelineModel:
-    """Minimise sum_i w_i logloss_i + ||beta||^2 / (2C) with balanced class weights.
+    """Minimise sum_i w_i logloss_i + ||beta||^2 / (2C) with balanced class weights n / (k x n_c).
 
     Spark's objective is (1/sum w) sum w_i logloss_i + reg/2 ||beta||^2, so reg = 1/(C sum w).
     Features are not standardised in the penalty and the intercept is not penalised.
+
+    Every step of the fit reads all rows, so equal rows are merged first and stored: whole-numbered
+    measures leave few of them, however many there were.
     """
-    weights, counts = balanced_weights(train, label)
-    total_weight = sum(weights[k] * counts[k] for k in counts)
-    weight = F.create_map(*[x for k, w in weights.items() for x in (F.lit(k), F.lit(float(w)))])[F.col(label)]
-    data = train.withColumn("__w", weight).withColumn("__label", F.col(label).cast("double"))
+    merged = cut_lineage(merged_rows(train, features, label))
+    counts = {r[0]: r[1] for r in merged.groupBy(label).agg(F.sum("__n")).collect()}
+    n = sum(counts.values())
+    weight = F.create_map(*[x for k, m in counts.items() for x in (F.lit(k), F.lit(n / (len(counts) * m)))])[F.col(label)]
+    data = merged.withColumn("__w", weight * F.col("__n")).withColumn("__label", F.col(label).cast("double"))
+    # The balanced weights of all rows add up to their number.
     lr = LogisticRegression(featuresCol="__features", labelCol="__label", weightCol="__w",
-                            regParam=1.0 / (c * total_weight), elasticNetParam=0.0, standardization=False,
+                            regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False,
                             fitIntercept=True, maxIter=max_iter, tol=tol)
     assembler = VectorAssembler(inputCols=features, outputCol="__features")
     return Pipeline(stages=[assembler, lr]).fit(data)

@@ -142,3 +142,11 @@ def test_absent_classes_and_empty_tables(spark):
     empty = spark.createDataFrame([], "id long, y int")
     assert stratified_split(empty, "y", "id").columns == ["id", "y", "split"]
     assert stratified_split(empty, "y", "id").count() == 0
+
+
+def test_the_fit_reads_merged_rows(spark, sf):
+    """Every distinct row enters the fit once, and no training row is lost."""
+    rows = plans.model_rows(spark, sf)
+    merged = classify.merged_rows(rows, plans.FEATURES, plans.LABEL).collect()
+    assert sum(r["__n"] for r in merged) == rows.count()
+    assert len(merged) == rows.select(*plans.FEATURES, plans.LABEL).distinct().count()
