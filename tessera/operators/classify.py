@@ -132,3 +132,18 @@ def worst_errors(scored: DataFrame, label: str, key: str, n: int = 10) -> DataFr
     best = errs.orderBy(F.col("error").desc(), F.col(key).asc()).limit(n)
     order = Window.orderBy(F.col("error").desc(), F.col(key).asc())
     return best.select(F.row_number().over(order).alias("position"), key, label, "probability", "error")
+
+
+def threshold_table(scored: DataFrame, label: str, thresholds: list[float]) -> DataFrame:
+    """``threshold, conversions, predicted, hits, precision, recall``: what each probability threshold
+    catches of the rows with ``label`` 1.  A ratio with a zero denominator is 0.
+
+    All thresholds are counted in one pass over the rows."""
+    yes = F.col(label) == 1
+    above = [F.col("probability") > t for t in thresholds]
+    sums = scored.agg(F.count_if(yes).alias("conversions"), F.array(*map(F.count_if, above)).alias("predicted"),
+                      F.array(*[F.count_if(a & yes) for a in above]).alias("hits"))
+    rows = sums.select("conversions", F.inline(F.arrays_zip(F.array(*map(F.lit, thresholds)).alias("threshold"), "predicted", "hits")))
+    share = lambda of: F.when(F.col(of) > 0, F.col("hits") / F.col(of)).otherwise(0.0)
+    return rows.select("threshold", "conversions", "predicted", "hits", share("predicted").alias("precision"),
+                       share("conversions").alias("recall"))

@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.runtime import cut_lineage
+from tessera.runtime import cut_lineage, fresh_path
 
 FIELD = "[^ \t]+"
 
@@ -224,3 +224,30 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b", max_round
         raise RuntimeError(f"components not found after {max_rounds} rounds")
     roots = pairs.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def click_depths(links: DataFrame, start: str | None = None) -> DataFrame:
+    """``node, clicks``: the fewest ``links(src, dst)`` to follow from ``start`` to each page, null if
+    no chain leads there.
+
+    Without ``start`` it is the page that links to the most other pages, ties by the smallest name.
+    Each round follows the links of the pages found last, which stay partitioned by their source, and
+    writes the new pages to the shared folder; there are as many rounds as clicks to the farthest page.
+    """
+    spark = links.sparkSession
+    pairs = cut_lineage(links.select("src", "dst").distinct().repartition("src"))
+    nodes = pairs.select(F.col("src").alias("node"), (F.col("src") != F.col("dst")).cast("int").alias("out")).unionByName(
+        pairs.select(F.col("dst").alias("node"), F.lit(0).alias("out"))).groupBy("node").agg(F.sum("out").alias("out"))
+    if start is None:
+        first = nodes.orderBy(F.col("out").desc(), "node").first()
+        start = first["node"] if first else ""
+    folder, clicks = fresh_path(spark, "click-depths"), 0
+    found = spark.createDataFrame([(start,)], "node string")
+    while True:
+        found.write.parquet(f"{folder}/clicks={clicks}")
+        last = spark.read.parquet(f"{folder}/clicks={clicks}")
+        reached = spark.read.schema("node string, clicks int").parquet(folder)
+        if last.isEmpty():
+            return nodes.select("node").join(reached, "node", "left")
+        ahead = pairs.join(last, F.col("src") == F.col("node"), "left_semi").select(F.col("dst").alias("node")).distinct()
+        found, clicks = ahead.join(reached, "node", "left_anti"), clicks + 1

@@ -136,3 +136,20 @@ def title_years(movies: DataFrame) -> DataFrame:
     rows = movies.select("movie_id", "title", year.alias("year"))
     counts = rows.groupBy(F.col("year").alias("y")).agg(F.count(F.lit(1)).alias("n_movies"))
     return rows.join(F.broadcast(counts), F.col("year").eqNullSafe(F.col("y"))).drop("y")
+
+
+def monthly_charts(valid: DataFrame, movies: DataFrame, n: int = 10, time: str = "rated_at") -> DataFrame:
+    """``month, position, movie_id, title, n_users, previous``: the ``n`` movies that most users rated in
+    each month, ties by the smaller id, with their place among all movies of the month before.
+
+    A user counts once for a movie and month.  Only one row per month and movie is ever ranked."""
+    month = F.trunc(F.col(time), "month").alias("month")
+    users = valid.filter(F.col(time).isNotNull()).select(month, "movie_id", "user_id").distinct()
+    counts = users.groupBy("month", "movie_id").agg(F.count(F.lit(1)).alias("n_users"))
+    place = Window.partitionBy("month").orderBy(F.col("n_users").desc(), "movie_id")
+    earlier = Window.partitionBy("movie_id").orderBy("month")
+    placed = counts.withColumn("position", F.row_number().over(place))
+    follows = F.add_months(F.lag("month").over(earlier), 1) == F.col("month")
+    top = placed.withColumn("previous", F.when(follows, F.lag("position").over(earlier))).filter(F.col("position") <= n)
+    return top.join(movies.select("movie_id", "title"), "movie_id", "left").select(
+        "month", "position", "movie_id", "title", "n_users", "previous")

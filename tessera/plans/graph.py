@@ -151,3 +151,22 @@ def link_islands(spark: SparkSession, folder: str) -> DataFrame:
     placed = nodes.join(ops.connected_components(edges, "src", "dst"), "node", "left").select(
         "node", F.coalesce("component", "node").alias("island"))
     return placed.join(placed.groupBy("island").agg(F.count(F.lit(1)).alias("n_pages")), "island").select("node", "island", "n_pages")
+
+
+def click_depth_job(spark: SparkSession, folder: str, start: str | None = None) -> DataFrame:
+    """``node, clicks``: how many clicks each page is away from the page ``start``, null if out of reach.
+    By default that is the page with links to the most other pages."""
+    return ops.click_depths(_links(spark, folder), start)
+
+
+CLICK_DEPTH_SQL = f"""
+WITH RECURSIVE edges AS (SELECT DISTINCT src, dst FROM ({LINKS_SQL})),
+nodes AS (SELECT node, sum(o) AS o FROM (SELECT src AS node, (src <> dst)::INTEGER AS o FROM edges UNION ALL SELECT dst, 0 FROM edges)
+          GROUP BY node),
+depth(node, clicks) USING KEY (node) AS (
+    SELECT * FROM (SELECT node, 0 AS clicks FROM nodes ORDER BY o DESC, node LIMIT 1)
+    UNION
+    SELECT DISTINCT e.dst, d.clicks + 1 FROM depth d JOIN edges e ON e.src = d.node
+    WHERE e.dst NOT IN (SELECT node FROM recurring.depth))
+SELECT node, clicks FROM nodes LEFT JOIN depth USING (node)
+"""

@@ -148,3 +148,18 @@ SELECT user_id, movie_id, rating, rated_at FROM ratings
 WHERE rating IN (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
 QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC NULLS LAST, rating DESC) = 1
 """
+
+
+def movie_charts_job(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """``month, position, movie_id, title, n_users, previous``: each month's ten most rated movies."""
+    return ops.monthly_charts(valid_ratings(spark, folder), read_table(spark, folder, "movies"), n)
+
+
+MOVIE_CHARTS_SQL = f"""
+WITH c AS (SELECT date_trunc('month', rated_at)::DATE AS month, movie_id, count(DISTINCT user_id)::BIGINT AS n_users
+           FROM ({VALID_RATINGS_SQL}) WHERE rated_at IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, (row_number() OVER (PARTITION BY month ORDER BY n_users DESC, movie_id))::INTEGER AS position FROM c)
+SELECT p.month, p.position, p.movie_id, title, p.n_users, b.position AS previous
+FROM p LEFT JOIN p b ON b.movie_id = p.movie_id AND b.month = p.month - INTERVAL 1 MONTH
+LEFT JOIN movies m ON m.movie_id = p.movie_id WHERE p.position <= 10
+"""

@@ -127,6 +127,14 @@ def conversion_train_job(spark: SparkSession, folder: str, model_path: str | Non
     return classify.classification_report(test, LABEL, "prediction")
 
 
+def conversion_threshold_job(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """What the thresholds 0.05, 0.10, ..., 0.95 would catch and miss among all model rows, as scored by
+    the saved model; it is fitted and saved first when no model folder is given."""
+    path = model_path or train_and_save_conversion_model(spark, folder)
+    scored = classify.score(classify.load_model(path), model_rows(spark, folder))
+    return classify.threshold_table(scored, LABEL, [i / 20 for i in range(1, 20)])
+
+
 MODEL_ROWS_SQL = """
 SELECT DISTINCT visit_id, age, new_user, total_pages_visited, converted FROM site_visits
 WHERE age IS NOT NULL AND new_user IS NOT NULL AND total_pages_visited IS NOT NULL AND converted IS NOT NULL
