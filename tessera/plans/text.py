@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import phrases
 from tessera.operators import text as ops
 from tessera.runtime import fresh_path
 from tessera.sources.tables import read_table
@@ -133,3 +134,21 @@ SELECT file_path, position::INTEGER AS position, word, tf, df, score FROM (
     SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS position FROM s)
 WHERE position <= 10
 """
+
+
+def phrase_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """``phrase, file_path, n_books, n_hits``: the files in which each book's title occurs, and how often."""
+    titles = phrases.phrases(read_table(spark, folder, "books"), "book_name")
+    hits = phrases.occurrences(read_table(spark, folder, "text_lines"), titles)
+    return hits.join(titles, "phrase").select("phrase", "file_path", F.col("n_titles").alias("n_books"), "n_hits")
+
+
+_WORDS_SQL = "regexp_extract_all(translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+')"
+
+PHRASE_SEARCH_SQL = f"""
+WITH p AS (SELECT w, count(*)::BIGINT AS n_books FROM (SELECT {_WORDS_SQL.format("book_name")} AS w FROM books) WHERE len(w) > 0 GROUP BY w),
+l AS (SELECT file_path, {_WORDS_SQL.format("line")} AS w FROM text_lines),
+s AS (SELECT file_path, w, unnest(generate_series(1, len(w))) AS i FROM l)
+SELECT array_to_string(p.w, ' ') AS phrase, file_path, n_books, count(*)::BIGINT AS n_hits
+FROM s JOIN p ON p.w[1] = s.w[i] AND s.w[i:i + len(p.w) - 1] = p.w GROUP BY ALL
+"""
