@@ -56,12 +56,13 @@ def recommend_by_genre(scores: DataFrame, movies: DataFrame, n: int = 10) -> Dat
     listed = sets.agg(F.collect_list(F.struct("genres", "size", "n_users", "movie_id")).alias("sets"))
     by_set = _scored_sets(scores, placed)
     # The likings stand in a list of one, so that they are worked out once for a user and not for every set.
-    best = _likings(by_set).join(listed).withColumn("best", F.expr(f"""slice(array_sort(flatten(
+    best = _likings(by_set).join(listed).withColumn("best", F.expr(f"""slice(sort_array(flatten(
         transform(array(likings), liked -> transform(sets, s -> struct(
             -round(aggregate(s.genres, 0D, (sum, g) -> sum + coalesce(try_element_at(liked, g), 0D)) / size(s.genres), 9) AS dislike,
             -s.n_users AS n_users, s.movie_id AS movie_id, s.genres AS genres, s.size AS size))))),
         1, {n} + first)"""))
-    opened = best.select("user_id", F.inline("best")).select("user_id", (0.0 - F.col("dislike")).alias("appeal"), "genres", "size").join(
+    # An outer inline, as Spark would work out the list twice to pass over empty ones; a row without genres meets no movie.
+    opened = best.select("user_id", F.inline_outer("best")).select("user_id", (0.0 - F.col("dislike")).alias("appeal"), "genres", "size").join(
         by_set.select("user_id", "genres", "n"), ["user_id", "genres"], "left").select("user_id", "appeal", "genres", F.explode(
             F.expr(f"sequence(1, cast(least(size, {n} + coalesce(n, 0)) AS int))")).alias("place"))
     unseen = opened.join(placed, ["genres", "place"]).join(scores, ["user_id", "movie_id"], "left_anti")
