@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import phrases
 from tessera.operators import text as ops
-from tessera.runtime import fresh_path
+from tessera.runtime import cut_lineage, fresh_path
 from tessera.sources.tables import read_table
 from tessera.sources.text_files import read_kv_text, write_kv_text
 
@@ -138,7 +138,7 @@ WHERE position <= 10
 
 def phrase_search_job(spark: SparkSession, folder: str) -> DataFrame:
     """``phrase, file_path, n_books, n_hits``: the files in which each book's title occurs, and how often."""
-    titles = phrases.phrases(read_table(spark, folder, "books"), "book_name")
+    titles = cut_lineage(phrases.phrases(read_table(spark, folder, "books"), "book_name"))
     hits = phrases.occurrences(read_table(spark, folder, "text_lines"), titles)
     return hits.join(titles, "phrase").select("phrase", "file_path", F.col("n_titles").alias("n_books"), "n_hits")
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tessera.operators import classify, graph, phrases, recover
 from tessera.plans import graph as graph_plans
@@ -39,6 +40,13 @@ def test_phrases_of_any_length_and_overlap(spark):
     assert {r.phrase: r.n_titles for r in wanted.collect()}["a a"] == 2
 
 
+def test_runs_of_no_phrase_stay_where_they_are_read(spark):
+    texts = spark.range(200).select(F.expr("transform(sequence(0, 49), i -> if(i = 7, 'green', concat('w', id, 'x', i)))").alias("words"))
+    wanted = spark.createDataFrame([("green",), ("w5x1 w5x2 w5x3 w5x4",), ("absent",)], "run string")
+    runs = [r.run for r in phrases.possible_runs(texts, wanted).collect()]
+    assert runs.count("green") == 200 and runs.count("w5x1 w5x2 w5x3 w5x4") == 1 and len(runs) < 210
+
+
 def test_threshold_table(spark):
     scored = spark.createDataFrame([(0.2, 0), (0.6, 1), (0.7, 0), (0.4, 1)], "probability double, y int")
     assert spark_rows(classify.threshold_table(scored, "y", [0.1, 0.5, 0.9])) == [
