@@ -6,10 +6,18 @@ than movies, so each user is compared with the sets, and only the best sets are
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.recommend import dense_index
+from tessera.runtime import cut_lineage
+
 NO_GENRES = "(no genres listed)"
+#: Users are dealt to at least so many groups; so many appeals are worked out at once within a group.
+USER_GROUPS, APPEALS = 64, 2**21
 
 
 def placed_movies(movies: DataFrame, scores: DataFrame) -> DataFrame:
@@ -22,21 +30,79 @@ def placed_movies(movies: DataFrame, scores: DataFrame) -> DataFrame:
         users, "movie_id", "left").fillna(0, ["n_users"]).withColumn("place", F.row_number().over(order))
 
 
-def _scored_sets(scores: DataFrame, placed: DataFrame) -> DataFrame:
-    """``user_id, genres, total, n, first``: each user's scores by set of genres (null for movies without one), and
-    whether the set's first movie is among them."""
-    return scores.join(placed.select("movie_id", "genres", "place"), "movie_id", "left").groupBy("user_id", "genres").agg(
-        F.sum("score").alias("total"), F.count(F.lit(1)).alias("n"), F.max((F.col("place") == 1).cast("int")).alias("first"))
+def _appeals(likings: np.ndarray, genres: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The mean liking over each set's genres for each user, rounded to 9 decimals, halves away from zero.  Set ``i`` has
+    the genres up to ``ends[i]``, which are added one by one so that a result doesn't depend on the company it was found in."""
+    starts = np.append(0, ends[:-1])
+    sizes = ends - starts
+    total = np.zeros((len(likings), len(sizes)))
+    for k in range(sizes.max()):
+        longer = np.flatnonzero(sizes > k)
+        total[:, longer] += likings[:, genres[starts[longer] + k]]
+    total /= sizes
+    return np.copysign(np.floor(np.abs(total) * 1e9 + 0.5) / 1e9, total) + 0.0
+
+
+def best_sets(scores: DataFrame, placed: DataFrame, n: int) -> DataFrame:
+    """``user_id, s, appeal, places``: the sets of genres that hold each user's ``n`` best unseen movies, and how many of
+    their first movies to look at.
+
+    Groups of users meet the table of sets.  Sets are ordered by appeal and by their first movie.  Each set puts its first
+    movie ahead of all later sets, unless the user has seen that one, so the first ``n`` sets and one more for each first
+    movie seen are enough.  So are the sets down to the appeal at which ``n`` unseen movies have come together."""
+    groups = max(USER_GROUPS, int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    user = scores.schema["user_id"].dataType.simpleString()
+    sets = placed.groupBy("s").agg(F.first("genres").alias("genres"), F.count(F.lit(1)).alias("size"), F.max("n_users").alias("n_users"),
+                                   F.min_by("movie_id", "place").alias("movie_id"))
+    sets = sets.withColumn("g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    rated = scores.join(placed.select("movie_id", F.col("s").alias("s"), (F.col("place") == 1).alias("first")), "movie_id", "left").select(
+        F.pmod(F.xxhash64("user_id"), F.lit(groups)).cast("int").alias("g"), "user_id", "score", "s", "first")
 
+    def choose(rated: pa.Table, sets: pa.Table) -> pa.Table:
+        ids = pc.dictionary_encode(rated["user_id"].combine_chunks(), null_encoding="encode")
+        columns = {"user_id": [], "s": [], "appeal": [], "places": []}
+        if rated.num_rows and sets.num_rows:
+            sets = sets.sort_by([("n_users", "descending"), ("movie_id", "ascending")])
+            lists = sets["genres"].combine_chunks()
+            ends = np.cumsum(lists.value_lengths().to_numpy())
+            names = lists.flatten().dictionary_encode()
+            genres, size, s = names.indices.to_numpy(), sets["size"].to_numpy(), sets["s"].to_numpy()
+            users, score = ids.indices.to_numpy(), rated["score"].to_numpy()
+            above = score - (np.bincount(users, score) / np.bincount(users))[users]
+            known = rated["s"].is_valid().to_numpy()
+            by_id = np.argsort(s)
+            at = by_id[np.searchsorted(s, rated["s"].drop_null().to_numpy(), sorter=by_id)]
+            users, above, first = users[known], above[known], rated["first"].drop_null().to_numpy()
+            order = np.argsort(users, kind="stable")
+            users, above, first, at = users[order], above[order], first[order], at[order]
+            step = max(1, APPEALS // len(s))
+            for start in range(0, len(ids.dictionary), step):
+                count = min(step, len(ids.dictionary) - start)
+                mine = slice(*np.searchsorted(users, [start, start + count]))
+                row, place = users[mine] - start, at[mine]
+                seen = np.bincount(row * len(s) + place, minlength=count * len(s)).reshape(count, -1)
+                # Each score counts for every genre of its movie.
+                lengths = np.diff(ends, prepend=0)[place]
+                each = np.repeat(np.arange(len(row)), lengths)
+                genre = genres[np.arange(len(each)) + np.repeat(ends[place] - np.cumsum(lengths), lengths)]
+                likings = np.bincount(row[each] * len(names.dictionary) + genre, above[mine][each], count * len(names.dictionary))
+                appeal = _appeals(likings.reshape(count, -1), genres, ends)
+                best = np.argsort(-appeal, axis=1, kind="stable")
+                appeal = np.take_along_axis(appeal, best, 1)
+                enough = np.take_along_axis(size - seen, best, 1).cumsum(axis=1) >= n
+                last = np.where(enough[:, -1], enough.argmax(axis=1), len(s) - 1)
+                taken = (appeal >= appeal[np.arange(count), last][:, None]) & (
+                    np.arange(len(s)) < n + np.bincount(row, first[mine], count)[:, None])
+                row, column = np.nonzero(taken)
+                best = best[row, column]
+                columns["user_id"].append(ids.dictionary.take(pa.array(row + start)))
+                columns["s"].append(pa.array(s[best]))
+                columns["appeal"].append(pa.array(appeal[row, column]))
+                columns["places"].append(pa.array(np.minimum(size[best], n + seen[row, best])))
+        types = {"user_id": rated.schema.field("user_id").type, "s": pa.int32(), "appeal": pa.float64(), "places": pa.int64()}
+        return pa.table({name: pa.chunked_array(columns[name], kind) for name, kind in types.items()})
 
-def _likings(by_set: DataFrame) -> DataFrame:
-    """``user_id, first, likings``: how many sets' first movies each user has seen, and the user's liking for each genre."""
-    users = by_set.groupBy("user_id").agg(
-        (F.sum("total") / F.sum("n")).alias("mean"),
-        F.collect_list(F.when(F.col("genres").isNotNull(), F.struct("genres", "total", "n", "first"))).alias("seen"))
-    return users.select("user_id", F.expr("aggregate(seen, 0, (sum, s) -> sum + s.first)").alias("first"), F.expr("""map_from_entries(transform(
-        array_distinct(flatten(transform(seen, s -> s.genres))), g -> struct(g, aggregate(
-            filter(seen, s -> array_contains(s.genres, g)), 0D, (sum, s) -> sum + s.total - s.n * mean))))""").alias("likings"))
+    return rated.groupBy("g").cogroup(sets.groupBy("g")).applyInArrow(choose, f"user_id {user}, s int, appeal double, places long")
 
 
 def recommend_by_genre(scores: DataFrame, movies: DataFrame, n: int = 10) -> DataFrame:
@@ -44,28 +110,14 @@ def recommend_by_genre(scores: DataFrame, movies: DataFrame, n: int = 10) -> Dat
     ``n`` unseen movies that appeal most, ties by more users with a score, then the smaller id.
 
     A user's liking for a genre adds up how far its movies were scored above the user's mean; a movie's
-    appeal is the mean liking over its genres.  Sets are ordered by appeal and by their first movie.  Each set
-    puts its first movie ahead of all later sets, unless the user has seen that one, so the first ``n`` sets and
-    one more for each first movie seen hold the answer.  The rows opened grow with the ratings, not with
-    users times movies.
+    appeal is the mean liking over its genres.  Only the first movies of each user's best sets are opened, so
+    the rows grow with the ratings, not with users times movies.
     """
     placed = placed_movies(movies, scores)
-    sets = placed.groupBy("genres").agg(F.count(F.lit(1)).cast("int").alias("size"), F.max("n_users").alias("n_users"),
-                                        F.min_by("movie_id", "place").alias("movie_id"))
-    # One row that lists all sets of genres.
-    listed = sets.agg(F.collect_list(F.struct("genres", "size", "n_users", "movie_id")).alias("sets"))
-    by_set = _scored_sets(scores, placed)
-    # The likings stand in a list of one, so that they are worked out once for a user and not for every set.
-    best = _likings(by_set).join(listed).withColumn("best", F.expr(f"""slice(sort_array(flatten(
-        transform(array(likings), liked -> transform(sets, s -> struct(
-            -round(aggregate(s.genres, 0D, (sum, g) -> sum + coalesce(try_element_at(liked, g), 0D)) / size(s.genres), 9) AS dislike,
-            -s.n_users AS n_users, s.movie_id AS movie_id, s.genres AS genres, s.size AS size))))),
-        1, {n} + first)"""))
-    # An outer inline, as Spark would work out the list twice to pass over empty ones; a row without genres meets no movie.
-    opened = best.select("user_id", F.inline_outer("best")).select("user_id", (0.0 - F.col("dislike")).alias("appeal"), "genres", "size").join(
-        by_set.select("user_id", "genres", "n"), ["user_id", "genres"], "left").select("user_id", "appeal", "genres", F.explode(
-            F.expr(f"sequence(1, cast(least(size, {n} + coalesce(n, 0)) AS int))")).alias("place"))
-    unseen = opened.join(placed, ["genres", "place"]).join(scores, ["user_id", "movie_id"], "left_anti")
+    numbers = cut_lineage(dense_index(placed, "genres", "s"))
+    placed = placed.join(numbers, "genres")
+    opened = best_sets(scores, placed, n).withColumn("place", F.explode(F.expr("sequence(1, cast(places AS int))")))
+    unseen = opened.join(placed, ["s", "place"]).join(scores, ["user_id", "movie_id"], "left_anti")
     order = Window.partitionBy("user_id").orderBy(F.col("appeal").desc(), F.col("n_users").desc(), "movie_id")
     return unseen.withColumn("position", F.row_number().over(order)).filter(F.col("position") <= n).select(
         "user_id", "position", "movie_id", "title", "appeal")

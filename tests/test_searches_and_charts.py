@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import classify, graph, phrases, recover
+from tessera.operators import classify, genres, graph, phrases, recover
 from tessera.plans import graph as graph_plans
 from tessera.plans import ratings, recommend, replies, stored_images, text
 from tests.oracle import assert_rows_equal, duckdb_rows, spark_rows
@@ -47,6 +47,18 @@ def test_runs_of_no_phrase_stay_where_they_are_read(spark):
     assert runs.count("green") == 200 and runs.count("w5x1 w5x2 w5x3 w5x4") == 1 and len(runs) < 210
 
 
+def test_only_sets_of_genres_that_can_hold_the_best_movies_are_opened(spark):
+    """One user likes 30 movies of one set, of which one is seen; the other has no taste, so all sets are
+    alike: the first movies of eleven of them decide."""
+    names = ["Drama"] * 30 + [f"G{k}" for k in range(40)]
+    placed = spark.createDataFrame([(i, [g], 0, 1 + i if i < 30 else 1, 0 if i < 30 else i - 29) for i, g in enumerate(names)],
+                                   "movie_id long, genres array<string>, n_users long, place int, s int")
+    scores = spark.createDataFrame([(1, 0, 5.0), (1, 40, 1.0), (2, 0, 3.0)], "user_id long, movie_id long, score double")
+    got = spark_rows(genres.best_sets(scores, placed, 10))
+    assert [r for r in got if r[0] == 1] == [(1, 0, 2.0, 11)]
+    assert sorted(r for r in got if r[0] == 2) == [(2, 0, 0.0, 11)] + [(2, s, 0.0, 1) for s in range(1, 11)]
+
+
 def test_threshold_table(spark):
     scored = spark.createDataFrame([(0.2, 0), (0.6, 1), (0.7, 0), (0.4, 1)], "probability double, y int")
     assert spark_rows(classify.threshold_table(scored, "y", [0.1, 0.5, 0.9])) == [
