@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import images as ops
 from tessera.plans import images as plans
 from tessera.runtime import qualified
-from tessera.sources.images import is_complete_png
+from tessera.sources.images import is_complete_png, read_images
 from tests.oracle import assert_rows_equal, duckdb_rows, spark_rows
 
 
@@ -182,3 +182,16 @@ def test_decode_job_lists_failures_in_a_table(spark, image_dir, tmp_path):
 
 def test_paths_get_the_scheme_of_their_file_system(spark, tmp_path):
     assert qualified(spark, str(tmp_path)) == qualified(spark, f"file:{tmp_path}") == f"file://{tmp_path}"
+
+
+def test_many_small_files_are_read_by_few_tasks(spark, tmp_path):
+    files = 40 * spark.sparkContext.defaultParallelism
+    for i in range(files):
+        (tmp_path / f"{i}.png").write_bytes(b"x")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # each file in a part of its own
+    try:
+        assert read_images(spark, str(tmp_path)).rdd.getNumPartitions() <= files // 16
+        assert read_images(spark, str(tmp_path), drop_invalid=False).count() == files
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
