@@ -31,6 +31,13 @@ FOLDS = 5
 STEP = 1 / 1000
 #: What the uncalibrated score adds, so that texts stay ordered where the isotonic curve is flat.
 SLOPE = 0.02
+#: Features, labels and coefficients are multiples of 1 / GRID.  Sums of their products are exact, so scores don't depend on
+#: how rows are dealt to tasks and batches.
+GRID = 2.0 ** 18
+
+
+def _on_grid(x: np.ndarray) -> np.ndarray:
+    return np.rint(x * GRID) / GRID
 
 
 def _set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -92,7 +99,7 @@ class Waves:
         wave = rng.normal(size=(len(self.mean), self.features)) / WIDTH
         phase = rng.uniform(0, 2 * np.pi, self.features)
         waves = np.cos((stats - self.mean) / self.spread @ wave + phase) * np.sqrt(2 / self.features)
-        return np.concatenate((waves, np.ones((len(stats), 1))), axis=1)
+        return np.concatenate((_on_grid(waves), np.ones((len(stats), 1))), axis=1)
 
 
 def solve(equations: np.ndarray) -> np.ndarray:
@@ -101,7 +108,7 @@ def solve(equations: np.ndarray) -> np.ndarray:
     left, right = equations[:, :-1], equations[:, -1]
     shrink = np.full(len(left), RIDGE * max(left[-1, -1], 1))
     shrink[-1] = 0 if left[-1, -1] else 1
-    return np.linalg.solve(left + np.diag(shrink), right)
+    return _on_grid(np.linalg.solve(left + np.diag(shrink), right))
 
 
 def _rows(lists: pa.Array) -> np.ndarray:
@@ -143,10 +150,12 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     if not found:
         return described.select("doc_id", F.lit(0.5).alias("score"))
     n, first, second = found[0]
-    waves = Waves(first / n, np.sqrt(np.maximum(second / n - (first / n) ** 2, 1e-12)))
+    spread = np.sqrt(np.maximum(second / n - (first / n) ** 2, 1e-12))
+    # Single precision hides the order in which these were added up.
+    waves = Waves(*(x.astype(np.float32).astype(np.float64) for x in (first / n, spread)))
 
     def equations(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        x, label, fold = waves(_rows(batch.column(0))), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        x, label, fold = waves(_rows(batch.column(0))), _on_grid(batch.column(1).to_numpy()), batch.column(2).to_numpy()
         for f in np.unique(fold):
             own = x[fold == f]
             yield int(f), own.T @ np.column_stack((own, label[fold == f]))
@@ -165,7 +174,7 @@ def score(docs: DataFrame, labels: DataFrame) -> DataFrame:
     steps = labelled.mapInArrow(left_out, "step long, label double").groupBy("step").agg(
         F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n")).withColumn("raw", F.col("step") * STEP)
     curve = IsotonicRegression(featuresCol="raw", labelCol="label", weightCol="n").fit(steps)
-    at, probability = curve.boundaries.toArray(), np.clip(curve.predictions.toArray(), 0, 1)
+    at, probability = curve.boundaries.toArray(), _on_grid(np.clip(curve.predictions.toArray(), 0, 1))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -40,6 +40,17 @@ def test_tells_texts_apart_that_it_has_not_seen(spark, rows):
     assert sorted(map(str, got)) == sorted(map(str, (tuple(r) for r in quality_model.score(docs.repartition(7), labels).collect())))
 
 
+def test_sums_do_not_depend_on_batches():
+    """Equations and scores are the same to the last digit, however the rows are cut."""
+    stats = np.random.default_rng(2).normal(size=(1000, 18))
+    waves = quality_model.Waves(np.zeros(18), np.ones(18))
+    x = waves(stats)
+    parts = [waves(part) for part in np.array_split(stats, 37)]
+    assert np.array_equal(x.T @ x, sum(p.T @ p for p in parts))
+    final = quality_model.solve(np.column_stack((x.T @ x, x.T @ (stats[:, 0] > 0))))
+    assert np.array_equal(x @ final, np.concatenate([p @ final for p in parts]))
+
+
 def test_few_labels(spark, rows):
     docs, none = spark.createDataFrame(rows, SCHEMA), spark.createDataFrame([], "doc_id long, label int")
     assert {r["score"] for r in quality_model.score(docs, none).collect()} == {0.5}
